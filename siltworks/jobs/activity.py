@@ -133,7 +133,7 @@ def merge_bronze_status(spark: SparkSession, input_dir: str) -> DataFrame:
     workspace = _adopted(spark, input_dir, "merge-status")
     new = R.read_bronze(spark, ACTIVITY, workspace).where(F.col("status") == "new")
     source = parse_activity(new).select("value", target_status("device_id").alias("status"))
-    merge_status(spark, ACTIVITY.bronze, R.tables(ACTIVITY, workspace)[0], source, workspace, "new")
+    merge_status(spark, ACTIVITY.bronze, R.tables(ACTIVITY, workspace)[0], source, "new")
     return R.read_bronze(spark, ACTIVITY, workspace)
 
 

@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltworks.operators.tables import overwrite_partitions, stage
+from siltworks.operators.tables import overwrite_partitions
 from siltworks.schemas import TableSpec
 from siltworks.sources.tables import read_table
-from siltworks.workspace import Workspace
 
 
 class StatusConflict(ValueError):
@@ -27,8 +26,8 @@ def merge_status(
     spec: TableSpec,
     path: str,
     source: DataFrame,
-    workspace: Workspace,
     from_status: str | None = None,
+    check_conflicts: bool = True,
 ) -> None:
     """Set `status` on every stored row whose `value` equals a source payload.
 
@@ -36,14 +35,14 @@ def merge_status(
     count once; a NULL payload never matches. With `from_status`, only rows whose
     current status equals it change, so an already repaired row is never moved back.
     If one payload carries two target statuses, nothing is written and
-    `StatusConflict` is raised.
+    `StatusConflict` is raised; callers whose source gives one status per payload by
+    construction (a staged, parsed batch) may skip that check.
+
+    The source and the table are read in the same job that writes, so the source may
+    be computed from the table itself: files are swapped only when the job commits.
     """
-    pairs = stage(
-        source.where(F.col("value").isNotNull()).select("value", "status").distinct(),
-        workspace,
-        "status-pairs",
-    )
-    if pairs.groupBy("value").count().where(F.col("count") > 1).limit(1).count():
+    pairs = source.where(F.col("value").isNotNull()).select("value", "status").distinct()
+    if check_conflicts and pairs.groupBy("value").count().where(F.col("count") > 1).limit(1).count():
         raise StatusConflict("a payload was given more than one target status")
 
     part = spec.partition_by

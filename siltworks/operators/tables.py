@@ -59,9 +59,19 @@ def _write(df: DataFrame, spec: TableSpec, path: str, mode: str, dynamic: bool =
     writer.save(path)
 
 
+_created: set[tuple[str, str]] = set()
+
+
 def create_table(spark: SparkSession, spec: TableSpec, path: str) -> None:
-    """Create an empty table at `path` (a no-op when it already holds a table)."""
+    """Create an empty table at `path`, so readers find it before the first append.
+
+    Appending no rows leaves an existing table unchanged; tables already created by
+    this process are skipped without a job.
+    """
+    if (spec.name, path) in _created:
+        return
     _write(spark.createDataFrame([], spec.stored_schema), spec, path, "append", rebalance=False)
+    _created.add((spec.name, path))
 
 
 def append_checked(batch: DataFrame, spec: TableSpec, path: str, rebalance: bool = True) -> None:

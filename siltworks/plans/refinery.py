@@ -121,7 +121,8 @@ def append_clean(spark: SparkSession, record: RecordSpec, workspace: Workspace,
 def mark_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace, batch: DataFrame) -> None:
     """Set each staged 'new' row to 'loaded' or 'quarantined' in one partition rewrite."""
     pairs = batch.select("value", target_status(record.key).alias("status"))
-    merge_status(spark, record.bronze, tables(record, workspace)[0], pairs, workspace, "new")
+    merge_status(spark, record.bronze, tables(record, workspace)[0], pairs, "new",
+                 check_conflicts=False)
 
 
 def bronze_to_silver(spark: SparkSession, record: RecordSpec, workspace: Workspace,
@@ -174,7 +175,8 @@ def load_repaired(spark: SparkSession, workspace: Workspace, checked: bool = Fal
     batch = stage_repair_batch(spark, workspace, checked)
     append_to_silver(spark, ACTIVITY, workspace, batch, "repair")
     pairs = batch.select("value", F.lit("loaded").alias("status"))
-    merge_status(spark, ACTIVITY.bronze, tables(ACTIVITY, workspace)[0], pairs, workspace, "quarantined")
+    merge_status(spark, ACTIVITY.bronze, tables(ACTIVITY, workspace)[0], pairs, "quarantined",
+                 check_conflicts=False)
     return batch.select(*ACTIVITY.silver.columns)
 
 
