@@ -31,10 +31,9 @@ def read_document_files(spark: SparkSession, path: str, name_contains: str = "mo
     to the listing, so skipped files are never opened.
     """
     return (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", f"*{name_contains}*")
-        .text(path)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
     )
 
