@@ -62,13 +62,12 @@ def deletion_impact_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def erase_deleted_users(spark: SparkSession, input_dir: str) -> DataFrame:
     """Erase users on the deletion list from the dimension, bronze and silver.
 
-    Bronze is the stored activity bronze after a load to silver; the result lists
-    rows before, erased and after for each table.
+    Bronze is the stored activity bronze after its new rows are loaded to silver; the
+    result lists rows before, erased and after for each table.
     """
     workspace = _adopted(spark, input_dir, "erase")
     R.refresh_dimension(spark, workspace, load(spark, input_dir, "people"))
     R.bronze_to_silver(spark, ACTIVITY, workspace)
-    R.load_repaired(spark, workspace)
     current = read_table(spark, USERS, workspace.users)
     deletions = users.deletion_list(current, load(spark, input_dir, "deletion_requests"))
     bronze, silver = R.tables(ACTIVITY, workspace)
