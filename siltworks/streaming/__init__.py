@@ -1,13 +1,14 @@
 """Structured Streaming forms of the ingest and load jobs."""
 
-from siltworks.streaming.daily import read_daily_steps, running_daily_steps, start_daily_steps
+from siltworks.streaming.daily import add_totals, batch_totals, read_daily_steps, start_daily_steps
 from siltworks.streaming.ingest import ingest_micro_batch, read_raw_stream, start_ingest
 
 __all__ = [
     "ingest_micro_batch",
     "read_daily_steps",
     "read_raw_stream",
-    "running_daily_steps",
+    "add_totals",
+    "batch_totals",
     "start_daily_steps",
     "start_ingest",
 ]

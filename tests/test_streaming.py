@@ -49,3 +49,18 @@ def test_replayed_micro_batch_adds_nothing(spark):
     assert R.read_bronze(spark, ACTIVITY, ws).count() == 3
     ingest_micro_batch(spark, ACTIVITY, ws, batch.limit(0), 1, log)
     assert R.read_bronze(spark, ACTIVITY, ws).count() == 3
+
+
+def test_daily_totals_count_late_lines_once(spark):
+    from siltworks.streaming import add_totals, batch_totals, read_daily_steps
+
+    ws = Workspace.fresh(spark, "daily-test")
+    path = ws.path("daily_steps")
+    early = spark.createDataFrame([(reading(1, 5),), (reading(1, 7),), (reading(2, 1),)], "value STRING")
+    # The same reading redelivered months later, in a later micro-batch.
+    late = spark.createDataFrame([(reading(1, 5),), ("",), (reading("x", 3),)], "value STRING")
+    add_totals(spark, batch_totals(early), path, 0)
+    add_totals(spark, batch_totals(late), path, 1)
+    add_totals(spark, batch_totals(late), path, 1)  # a replayed micro-batch
+    got = {(r.device_id, r.readings, r.total_steps) for r in read_daily_steps(spark, ws).collect()}
+    assert got == {(1, 3, 17), (2, 1, 1)}
