@@ -28,6 +28,7 @@ def merge_status(
     source: DataFrame,
     from_status: str | None = None,
     check_conflicts: bool = True,
+    partitions: list | None = None,
 ) -> None:
     """Set `status` on every stored row whose `value` equals a source payload.
 
@@ -38,6 +39,10 @@ def merge_status(
     `StatusConflict` is raised; callers whose source gives one status per payload by
     construction (a staged, parsed batch) may skip that check.
 
+    `partitions`, when given, lists the only partition values that can hold matched
+    rows (the partitions a staged batch came from); both reads of the table are then
+    pruned to them instead of scanning every partition for candidates.
+
     The source and the table are read in the same job that writes, so the source may
     be computed from the table itself: files are swapped only when the job commits.
     """
@@ -47,6 +52,8 @@ def merge_status(
 
     part = spec.partition_by
     bronze = read_table(spark, spec, path, technical=True)
+    if partitions is not None:
+        bronze = bronze.where(F.col(part).isin(list(partitions)))
     candidates = bronze if from_status is None else bronze.where(F.col("status") == from_status)
     touched = candidates.join(pairs, "value", "left_semi").select(part).distinct()
     rows = bronze.join(touched, part, "left_semi")

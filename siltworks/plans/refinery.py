@@ -83,7 +83,12 @@ def stage_new_batch(spark: SparkSession, record: RecordSpec, workspace: Workspac
     bronze = read_bronze(spark, record, workspace, technical=True).where(F.col("status") == "new")
     if ingest_dates is not None:
         bronze = bronze.where(F.col("p_ingestdate").isin(list(ingest_dates)))
-    return stage(record.parse(bronze, ("_row_id",)), workspace, f"{record.name}-batch")
+    return stage(record.parse(bronze, ("_row_id", "p_ingestdate")), workspace, f"{record.name}-batch")
+
+
+def _ingest_dates(batch: DataFrame) -> list:
+    """The bronze partitions a staged batch came from (a short list of dates)."""
+    return [r[0] for r in batch.select("p_ingestdate").distinct().collect()]
 
 
 def _not_yet_loaded(spark: SparkSession, record: RecordSpec, workspace: Workspace,
@@ -122,7 +127,7 @@ def mark_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace, ba
     """Set each staged 'new' row to 'loaded' or 'quarantined' in one partition rewrite."""
     pairs = batch.select("value", target_status(record.key).alias("status"))
     merge_status(spark, record.bronze, tables(record, workspace)[0], pairs, "new",
-                 check_conflicts=False)
+                 check_conflicts=False, partitions=_ingest_dates(batch))
 
 
 def bronze_to_silver(spark: SparkSession, record: RecordSpec, workspace: Workspace,
@@ -163,7 +168,8 @@ def stage_repair_batch(spark: SparkSession, workspace: Workspace, checked: bool
     quarantined = read_bronze(spark, ACTIVITY, workspace, technical=True).where(
         F.col("status") == "quarantined"
     )
-    return stage(repair_rows(quarantined, dimension, keep=("_row_id",)), workspace, "repair-batch")
+    return stage(repair_rows(quarantined, dimension, keep=("_row_id", "p_ingestdate")),
+                 workspace, "repair-batch")
 
 
 def load_repaired(spark: SparkSession, workspace: Workspace, checked: bool = False) -> DataFrame:
@@ -176,7 +182,7 @@ def load_repaired(spark: SparkSession, workspace: Workspace, checked: bool = Fal
     append_to_silver(spark, ACTIVITY, workspace, batch, "repair")
     pairs = batch.select("value", F.lit("loaded").alias("status"))
     merge_status(spark, ACTIVITY.bronze, tables(ACTIVITY, workspace)[0], pairs, "quarantined",
-                 check_conflicts=False)
+                 check_conflicts=False, partitions=_ingest_dates(batch))
     return batch.select(*ACTIVITY.silver.columns)
 
 

@@ -10,10 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
 
-# Fields of one activity reading as delivered in a raw JSON line.
-ACTIVITY_PAYLOAD_DDL = (
-    "time STRING, name STRING, device_id STRING, steps INT, day INT, month INT, hour INT"
-)
+# Fields read from an activity reading's JSON line. Lines also carry `day`, `month`
+# and `hour`, which repeat `time` and are not parsed.
+ACTIVITY_PAYLOAD_DDL = "time STRING, name STRING, device_id STRING, steps INT"
 
 # Fields of one movie object; every field is read as text, `genres` as its JSON text.
 MOVIE_TEXT_FIELDS = (
