@@ -109,22 +109,28 @@ def replay_daily_batches(spark: SparkSession, input_dir: str) -> DataFrame:
     """The activity job run once per landing day, in date order; returns final silver.
 
     Each day's lines are ingested with midnight UTC of that day as ingest time, then
-    loaded and repaired. Only the list of landing days comes to the driver.
+    loaded and repaired in one pass over that day's bronze partition. The dimension is
+    the same for every day, so rows left quarantined on earlier days cannot become
+    repairable later and need no second look. Only the list of landing days comes
+    to the driver.
     """
     workspace = Workspace.fresh(spark, "replay")
-    lines = load(spark, input_dir, "activity_lines")
     R.refresh_dimension(spark, workspace, load(spark, input_dir, "people"))
     assert_unique_users(R.read_dimension(spark, workspace))
     R.ensure_tables(spark, ACTIVITY, workspace)
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
-    days = [r[0] for r in lines.select(utc_day.alias("d")).distinct().orderBy("d").collect()]
-    for landing_day in days:
-        midnight = datetime(landing_day.year, landing_day.month, landing_day.day, tzinfo=timezone.utc)
-        batch = lines.where(utc_day == F.lit(landing_day)).select(
-            "value", F.col("file_name").alias("_source_file"))
+    # Arrange the feed by landing day once, so each day reads only its own partition.
+    landing_day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    by_day = workspace.path("raw_by_day")
+    load(spark, input_dir, "activity_lines").select(
+        "value", F.col("file_name").alias("_source_file"), landing_day.alias("landing_day")
+    ).write.partitionBy("landing_day").parquet(by_day)
+    lines = spark.read.parquet(by_day)
+    days = [r[0] for r in lines.select("landing_day").distinct().orderBy("landing_day").collect()]
+    for day in days:
+        midnight = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+        batch = lines.where(F.col("landing_day") == F.lit(day)).select("value", "_source_file")
         R.raw_to_bronze(spark, ACTIVITY, workspace, batch, midnight)
-        R.bronze_to_silver(spark, ACTIVITY, workspace, ingest_dates=[landing_day])
-        R.load_repaired(spark, workspace, checked=True)
+        R.load_new_activity(spark, workspace, ingest_dates=[day], checked=True)
     return R.read_silver(spark, ACTIVITY, workspace)
 
 

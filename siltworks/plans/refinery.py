@@ -13,6 +13,7 @@ completes step 3. Nothing is loaded twice.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,48 +87,67 @@ def stage_new_batch(spark: SparkSession, record: RecordSpec, workspace: Workspac
     return stage(record.parse(bronze, ("_row_id", "p_ingestdate")), workspace, f"{record.name}-batch")
 
 
-def _ingest_dates(batch: DataFrame) -> list:
-    """The bronze partitions a staged batch came from (a short list of dates)."""
-    return [r[0] for r in batch.select("p_ingestdate").distinct().collect()]
+@dataclass(frozen=True)
+class BatchPartitions:
+    """Partition values a staged batch touches: bronze ingest dates and silver values."""
+
+    ingest_dates: list
+    silver_values: list
+
+
+def batch_partitions(batch: DataFrame, silver_part: str) -> BatchPartitions:
+    """Both partition lists of a staged batch, from one small distinct query."""
+    pairs = batch.select("p_ingestdate", silver_part).distinct().collect()
+    return BatchPartitions(
+        sorted({r[0] for r in pairs}),
+        sorted({r[1] for r in pairs if r[1] is not None}),
+    )
 
 
 def _not_yet_loaded(spark: SparkSession, record: RecordSpec, workspace: Workspace,
-                    rows: DataFrame) -> DataFrame:
+                    rows: DataFrame, silver_values: list) -> DataFrame:
     """The rows whose bronze row id is not yet in silver.
 
     Only silver partitions the rows could have reached are read: the batch's own
-    partition values (a short list of dates) and the NULL partition.
+    partition values and the NULL partition.
     """
     part = record.silver.partition_by
-    values = [r[0] for r in rows.select(part).where(F.col(part).isNotNull()).distinct().collect()]
     loaded = read_silver(spark, record, workspace, technical=True).where(
-        F.col(part).isin(values) | F.col(part).isNull()
+        F.col(part).isin(list(silver_values)) | F.col(part).isNull()
     ).select("_bronze_row_id")
     return rows.join(loaded, rows["_bronze_row_id"] == loaded["_bronze_row_id"], "left_anti")
 
 
 def append_to_silver(spark: SparkSession, record: RecordSpec, workspace: Workspace,
-                     rows: DataFrame, origin: str) -> None:
-    """Append silver rows (contract columns plus `_row_id`) not appended before."""
+                     rows: DataFrame, origin: str | None, silver_values: list) -> None:
+    """Append silver rows (contract columns plus `_row_id`) not appended before.
+
+    `origin` labels every row; `None` keeps the rows' own `_origin` column.
+    """
     batch = rows.select(
         *record.silver.columns,
         F.col("_row_id").alias("_bronze_row_id"),
-        F.lit(origin).alias("_origin"),
+        (F.col("_origin") if origin is None else F.lit(origin)).alias("_origin"),
     )
-    fresh = _not_yet_loaded(spark, record, workspace, batch)
+    fresh = _not_yet_loaded(spark, record, workspace, batch, silver_values)
     append_checked(fresh, record.silver, tables(record, workspace)[1])
 
 
-def append_clean(spark: SparkSession, record: RecordSpec, workspace: Workspace, batch: DataFrame) -> None:
+def append_clean(spark: SparkSession, record: RecordSpec, workspace: Workspace, batch: DataFrame,
+                 parts: BatchPartitions | None = None) -> None:
     """Append the staged rows with a usable key to silver (without `value`)."""
-    append_to_silver(spark, record, workspace, batch.where(F.col(record.key).isNotNull()), "parse")
+    parts = parts or batch_partitions(batch, record.silver.partition_by)
+    append_to_silver(spark, record, workspace, batch.where(F.col(record.key).isNotNull()), "parse",
+                     parts.silver_values)
 
 
-def mark_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace, batch: DataFrame) -> None:
+def mark_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace, batch: DataFrame,
+               parts: BatchPartitions | None = None) -> None:
     """Set each staged 'new' row to 'loaded' or 'quarantined' in one partition rewrite."""
+    parts = parts or batch_partitions(batch, record.silver.partition_by)
     pairs = batch.select("value", target_status(record.key).alias("status"))
     merge_status(spark, record.bronze, tables(record, workspace)[0], pairs, "new",
-                 check_conflicts=False, partitions=_ingest_dates(batch))
+                 check_conflicts=False, partitions=parts.ingest_dates)
 
 
 def bronze_to_silver(spark: SparkSession, record: RecordSpec, workspace: Workspace,
@@ -135,12 +155,14 @@ def bronze_to_silver(spark: SparkSession, record: RecordSpec, workspace: Workspa
     """Load the new bronze rows: clean rows to silver, every new row marked.
 
     Returns the silver rows of this batch (contract columns), read from the staged
-    batch so they stay valid after bronze is rewritten.
+    batch so they stay valid after bronze is rewritten. An empty batch writes nothing.
     """
     ensure_tables(spark, record, workspace)
     batch = stage_new_batch(spark, record, workspace, ingest_dates)
-    append_clean(spark, record, workspace, batch)
-    mark_batch(spark, record, workspace, batch)
+    parts = batch_partitions(batch, record.silver.partition_by)
+    if parts.ingest_dates:
+        append_clean(spark, record, workspace, batch, parts)
+        mark_batch(spark, record, workspace, batch, parts)
     return batch.where(F.col(record.key).isNotNull()).select(*record.silver.columns)
 
 
@@ -157,10 +179,13 @@ def read_dimension(spark: SparkSession, workspace: Workspace) -> DataFrame:
     return read_table(spark, USERS, workspace.users)
 
 
-def stage_repair_batch(spark: SparkSession, workspace: Workspace, checked: bool = False) -> DataFrame:
+def stage_repair_batch(spark: SparkSession, workspace: Workspace, checked: bool = False,
+                       ingest_dates: list | None = None) -> DataFrame:
     """Repair the quarantined activity rows through the stored dimension, staged once.
 
     Fails before anything is staged or written if the dimension repeats a user_id.
+    `ingest_dates` limits the scan to those bronze partitions, for callers that know
+    older quarantined rows were already tried against the same dimension.
     """
     dimension = read_dimension(spark, workspace)
     if not checked:
@@ -168,21 +193,27 @@ def stage_repair_batch(spark: SparkSession, workspace: Workspace, checked: bool
     quarantined = read_bronze(spark, ACTIVITY, workspace, technical=True).where(
         F.col("status") == "quarantined"
     )
+    if ingest_dates is not None:
+        quarantined = quarantined.where(F.col("p_ingestdate").isin(list(ingest_dates)))
     return stage(repair_rows(quarantined, dimension, keep=("_row_id", "p_ingestdate")),
                  workspace, "repair-batch")
 
 
-def load_repaired(spark: SparkSession, workspace: Workspace, checked: bool = False) -> DataFrame:
+def load_repaired(spark: SparkSession, workspace: Workspace, checked: bool = False,
+                  ingest_dates: list | None = None) -> DataFrame:
     """Append repaired readings to silver and mark their bronze rows 'loaded'.
 
-    Only rows that are 'quarantined' change; returns the repaired silver rows.
+    Only rows that are 'quarantined' change; returns the repaired silver rows. With
+    nothing to repair, nothing is written.
     """
     ensure_tables(spark, ACTIVITY, workspace)
-    batch = stage_repair_batch(spark, workspace, checked)
-    append_to_silver(spark, ACTIVITY, workspace, batch, "repair")
-    pairs = batch.select("value", F.lit("loaded").alias("status"))
-    merge_status(spark, ACTIVITY.bronze, tables(ACTIVITY, workspace)[0], pairs, "quarantined",
-                 check_conflicts=False, partitions=_ingest_dates(batch))
+    batch = stage_repair_batch(spark, workspace, checked, ingest_dates)
+    parts = batch_partitions(batch, ACTIVITY.silver.partition_by)
+    if parts.ingest_dates:
+        append_to_silver(spark, ACTIVITY, workspace, batch, "repair", parts.silver_values)
+        pairs = batch.select("value", F.lit("loaded").alias("status"))
+        merge_status(spark, ACTIVITY.bronze, tables(ACTIVITY, workspace)[0], pairs, "quarantined",
+                     check_conflicts=False, partitions=parts.ingest_dates)
     return batch.select(*ACTIVITY.silver.columns)
 
 
@@ -215,48 +246,84 @@ def activity_run(spark: SparkSession, workspace: Workspace, lines: DataFrame, pe
     refresh_dimension(spark, workspace, people)
     assert_unique_users(read_dimension(spark, workspace))
     raw_to_bronze(spark, ACTIVITY, workspace, lines, ingest_time, datasource)
-    bronze_to_silver(spark, ACTIVITY, workspace)
+    # New rows are loaded and repaired in one pass; rows quarantined by earlier runs
+    # are then retried against the refreshed dimension.
+    load_new_activity(spark, workspace, checked=True)
     load_repaired(spark, workspace, checked=True)
     register_layers(spark, workspace, ACTIVITY, with_users=True)
     return read_silver(spark, ACTIVITY, workspace)
 
 
-def rebuild_activity(spark: SparkSession, workspace: Workspace) -> DataFrame:
-    """Recompute silver activity from all of bronze, repairs included, and reset statuses.
+def resolve_activity_keys(bronze: DataFrame, dimension: DataFrame, carried: tuple[str, ...]) -> DataFrame:
+    """Parse bronze rows once and give each its usable device: its own key, else a repair.
 
-    Silver is replaced; every bronze row becomes 'loaded' if it gave a silver row and
-    'quarantined' otherwise, nothing else changes. Rerunning gives the same tables.
+    A row whose integer device key is present keeps it (`_origin` 'parse'); a row
+    without one whose text device field equals a current user id takes that user's
+    device (`_origin` 'repair'); the rest get a NULL `device_id`. One left join on
+    the text key does both, so each row is parsed and looked up in a single pass.
     """
-    dimension = read_dimension(spark, workspace)
-    assert_unique_users(dimension)
-    bronze_path, silver_path = tables(ACTIVITY, workspace)
-    bronze = read_bronze(spark, ACTIVITY, workspace, technical=True)
-    carried = ("datasource", "ingesttime", "p_ingestdate", "_source_file", "_row_id")
     parsed = parse_activity(bronze, quarantine=True, keep=carried).withColumnRenamed(
         "device_id", "_device_text"
-    ).withColumn("device_id", lenient_int(F.col("_device_text")))
+    ).withColumn("_own_device", lenient_int(F.col("_device_text")))
     devices = usable_devices(dimension)
     joined = parsed.join(
         devices,
-        parsed["device_id"].isNull() & (parsed["_device_text"] == devices["user_id"]),
+        parsed["_own_device"].isNull() & (parsed["_device_text"] == devices["user_id"]),
         "left",
     )
-    resolved = joined.select(
-        "value", *carried,
-        F.coalesce("device_id", "_repair_device").alias("_final_device"),
-        F.when(F.col("device_id").isNotNull(), F.lit("parse"))
+    return joined.select(
+        "value",
+        F.coalesce("_own_device", "_repair_device").alias("device_id"),
+        "steps", "eventtime", "name", "p_eventdate", *carried,
+        F.when(F.col("_own_device").isNotNull(), F.lit("parse"))
         .when(F.col("_repair_device").isNotNull(), F.lit("repair")).alias("_origin"),
-        "steps", "eventtime", "name", "p_eventdate",
     )
-    staged = stage(resolved, workspace, "rebuild")
-    silver_rows = staged.where(F.col("_final_device").isNotNull()).select(
-        F.col("_final_device").alias("device_id"), "steps", "eventtime", "name", "p_eventdate",
-        F.col("_row_id").alias("_bronze_row_id"), "_origin",
+
+
+def load_new_activity(spark: SparkSession, workspace: Workspace, ingest_dates: list | None = None,
+                      checked: bool = False) -> DataFrame:
+    """Load the new activity rows with repair in one pass: one staged batch, one append, one merge.
+
+    Equivalent to `bronze_to_silver` followed by `load_repaired` for these rows: rows
+    with a usable key or a current user's device go to silver and become 'loaded',
+    the rest 'quarantined'. Returns the silver rows of the batch.
+    """
+    ensure_tables(spark, ACTIVITY, workspace)
+    dimension = read_dimension(spark, workspace)
+    if not checked:
+        assert_unique_users(dimension)
+    bronze = read_bronze(spark, ACTIVITY, workspace, technical=True).where(F.col("status") == "new")
+    if ingest_dates is not None:
+        bronze = bronze.where(F.col("p_ingestdate").isin(list(ingest_dates)))
+    batch = stage(resolve_activity_keys(bronze, dimension, ("_row_id", "p_ingestdate")),
+                  workspace, "activity-load")
+    parts = batch_partitions(batch, ACTIVITY.silver.partition_by)
+    if parts.ingest_dates:
+        append_to_silver(spark, ACTIVITY, workspace, batch.where(F.col("device_id").isNotNull()),
+                         None, parts.silver_values)
+        mark_batch(spark, ACTIVITY, workspace, batch, parts)
+    return batch.where(F.col("device_id").isNotNull()).select(*ACTIVITY.silver.columns)
+
+
+def rebuild_activity(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    """Recompute silver activity from all of bronze, repairs included, and reset statuses.
+
+    Silver is replaced; every bronze row becomes 'loaded' if it gave a silver row and
+    'quarantined' otherwise, nothing else changes. Rerunning gives the same tables.
+    """
+    dimension = read_dimension(spark, workspace)
+    assert_unique_users(dimension)
+    bronze_path, silver_path = tables(ACTIVITY, workspace)
+    bronze = read_bronze(spark, ACTIVITY, workspace, technical=True)
+    carried = ("datasource", "ingesttime", "p_ingestdate", "_source_file", "_row_id")
+    staged = stage(resolve_activity_keys(bronze, dimension, carried), workspace, "rebuild")
+    silver_rows = staged.where(F.col("device_id").isNotNull()).select(
+        *ACTIVITY.silver.columns, F.col("_row_id").alias("_bronze_row_id"), "_origin",
     )
     overwrite_table(silver_rows, ACTIVITY.silver, silver_path)
     statuses = staged.select(
         "datasource", "ingesttime", "value",
-        target_status("_final_device").alias("status"),
+        target_status("device_id").alias("status"),
         "p_ingestdate", "_source_file", "_row_id",
     )
     overwrite_partitions(statuses, ACTIVITY.bronze, bronze_path)
