@@ -225,8 +225,23 @@ def silver_bronze_reconciliation(spark: SparkSession, input_dir: str) -> DataFra
     )
 
 
+def silver_partition_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows, data files and devices per silver partition after a full run."""
+    workspace, _ = refinery_silver(spark, input_dir, "profile")
+    stored = spark.read.schema(ACTIVITY.silver.stored_schema).parquet(R.tables(ACTIVITY, workspace)[1])
+    return reports.partition_profile(
+        stored.select("p_eventdate", "device_id", F.col("_metadata.file_path").alias("_file")),
+        "p_eventdate")
+
+
 # --- bronze and feed audits ---------------------------------------------------------
 
+def quarantine_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Quarantined bronze rows per ingest date: repairable now, or why not."""
+    return reports.quarantine_backlog(load(spark, input_dir, "activity_bronze"),
+                                      latest_snapshot(load(spark, input_dir, "people")))
+
+
 def bronze_status_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.bronze_status_counts(load(spark, input_dir, "activity_bronze"))
 

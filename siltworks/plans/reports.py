@@ -153,8 +153,44 @@ def interpolate_broken(silver: DataFrame, bucket_seconds: int = 3600) -> DataFra
     )
 
 
+def partition_profile(rows_with_file: DataFrame, partition: str) -> DataFrame:
+    """Per partition value: rows, data files and distinct devices.
+
+    `rows_with_file` carries each row's `_file`; many small files or one oversized
+    partition show up here before they slow down readers.
+    """
+    return rows_with_file.groupBy(partition).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("_file").alias("files"),
+        F.countDistinct("device_id").alias("devices"),
+    )
+
+
 # --- bronze ----------------------------------------------------------------------
 
+def quarantine_backlog(bronze: DataFrame, current: DataFrame) -> DataFrame:
+    """Quarantined rows per ingest date, split by what repair would do with them now.
+
+    `repairable` rows carry the exact id of a current user with a device; the others
+    are counted by reason: no device key, an unknown user id, or a user without a
+    device. The dimension is reduced to one row per user first, so a repeated user
+    id cannot count a reading twice.
+    """
+    quarantined = bronze.where(F.col("status") == "quarantined")
+    parsed = parse_activity(quarantined, quarantine=True, keep=("p_ingestdate",))
+    users = current.groupBy("user_id").agg(
+        F.max(F.col("device_id").try_cast("int").isNotNull()).alias("_has_device"))
+    joined = parsed.join(users, parsed["device_id"] == users["user_id"], "left")
+    key = F.col("device_id")
+    return joined.groupBy("p_ingestdate").agg(
+        F.count(F.lit(1)).alias("quarantined_rows"),
+        F.count_if(F.col("_has_device")).alias("repairable"),
+        F.count_if(key.isNull()).alias("no_key"),
+        F.count_if(key.isNotNull() & F.col("user_id").isNull()).alias("unknown_user"),
+        F.count_if(~F.col("_has_device")).alias("no_device"),
+    )
+
+
 def bronze_status_counts(bronze: DataFrame) -> DataFrame:
     """Per ingest date and status: rows and distinct payloads."""
     return bronze.groupBy("p_ingestdate", "status").agg(

@@ -94,3 +94,25 @@ def test_device_stats_and_copies(spark):
     assert stats[2].mean_steps is None and stats[2].stddev_steps is None
     copies = reports.distinct_with_copies(df).collect()
     assert sorted(r.copies for r in copies) == [1, 1, 2]
+
+
+def test_quarantine_backlog_agrees_with_repair(spark, data_dir):
+    import os
+
+
+    from siltworks.jobs import activity
+
+    folder = os.path.join(data_dir, "sf0.01")
+    backlog = activity.quarantine_backlog(spark, folder).collect()
+    assert all(r.quarantined_rows == r.repairable + r.no_key + r.unknown_user + r.no_device
+               for r in backlog)
+    assert sum(r.repairable for r in backlog) == activity.repair_quarantined_activity(spark, folder).count()
+    reasons = Counter(r.reason for r in activity.unrepairable_quarantine(spark, folder).collect())
+    assert reasons == Counter({
+        "no_key": sum(r.no_key for r in backlog),
+        "unknown_user": sum(r.unknown_user for r in backlog),
+        "no_device": sum(r.no_device for r in backlog),
+    }) - Counter()
+    quarantined = activity.read_bronze_by_status(spark, folder).groupBy("p_ingestdate").count()
+    assert {(r.p_ingestdate, r["count"]) for r in quarantined.collect()} == {
+        (r.p_ingestdate, r.quarantined_rows) for r in backlog}
