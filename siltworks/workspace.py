@@ -20,7 +20,11 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    context = spark.sparkContext
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # A remote (Connect) session exposes no context; its server conf names the folder.
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
