@@ -11,12 +11,12 @@ WITH parsed AS (
          CASE WHEN json_type(j->'$.time') = 'VARCHAR'
                AND regexp_matches(j->>'$.time', '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$')
               THEN try_strptime(regexp_replace(replace(j->>'$.time', 'T', ' '), '(\.\d{6})\d+$', '\1') || '+00',
-                                ['%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S%z'])
+                                ['%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S%z']) AT TIME ZONE 'UTC'
          END AS eventtime,
          j->>'$.name' AS name
   FROM (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j
         FROM (SELECT * FROM activity_bronze WHERE status = 'new')) AS src
 )
 SELECT device_number AS device_id, steps, eventtime, name,
-       CAST(eventtime AT TIME ZONE 'UTC' AS DATE) AS p_eventdate
+       CAST(eventtime AS DATE) AS p_eventdate
 FROM parsed WHERE device_number IS NOT NULL

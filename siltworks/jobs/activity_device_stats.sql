@@ -11,7 +11,7 @@ WITH parsed AS (
          CASE WHEN json_type(j->'$.time') = 'VARCHAR'
                AND regexp_matches(j->>'$.time', '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$')
               THEN try_strptime(regexp_replace(replace(j->>'$.time', 'T', ' '), '(\.\d{6})\d+$', '\1') || '+00',
-                                ['%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S%z'])
+                                ['%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S%z']) AT TIME ZONE 'UTC'
          END AS eventtime,
          j->>'$.name' AS name
   FROM (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j
@@ -20,7 +20,7 @@ WITH parsed AS (
 current_users AS (SELECT * FROM people WHERE snapshot_at = (SELECT max(snapshot_at) FROM people)),
 silver AS (
   SELECT coalesce(p.device_number, TRY_CAST(u.device_id AS INTEGER)) AS device_id, p.steps, p.eventtime, p.name,
-         CAST(p.eventtime AT TIME ZONE 'UTC' AS DATE) AS p_eventdate,
+         CAST(p.eventtime AS DATE) AS p_eventdate,
          p.device_number IS NULL AS repaired
   FROM parsed AS p
   LEFT JOIN current_users AS u

@@ -1,4 +1,4 @@
 -- Bronze rows whose status is exactly 'quarantined'.
-SELECT datasource, ingesttime, value, status, p_ingestdate
+SELECT datasource, ingesttime AT TIME ZONE 'UTC' AS ingesttime, value, status, p_ingestdate
 FROM activity_bronze
 WHERE status = 'quarantined'
