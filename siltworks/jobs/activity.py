@@ -135,12 +135,13 @@ def replay_daily_batches(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def merge_bronze_status(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The whole stored bronze after setting the statuses of its new rows by payload."""
+    """The whole stored bronze, read back by name, after setting its new rows' statuses by payload."""
     workspace = _adopted(spark, input_dir, "merge-status")
     new = R.read_bronze(spark, ACTIVITY, workspace).where(F.col("status") == "new")
     source = parse_activity(new).select("value", target_status("device_id").alias("status"))
     merge_status(spark, ACTIVITY.bronze, R.tables(ACTIVITY, workspace)[0], source, "new")
-    return R.read_bronze(spark, ACTIVITY, workspace)
+    database = R.register_layers(spark, workspace, ACTIVITY)
+    return spark.table(f"`{database}`.`{ACTIVITY.bronze.name}`").select(*ACTIVITY.bronze.columns)
 
 
 def read_stored_silver(spark: SparkSession, input_dir: str) -> DataFrame:
