@@ -186,3 +186,29 @@ def test_rebuild_is_repeatable(spark):
     assert sum(first.values()) == 4
     assert first_status[("", "quarantined")] == 1
     assert first_status[(reading(USER_A), "loaded")] == 2
+
+
+def test_ingest_keeps_lines_and_stamps_metadata(spark):
+    ws = Workspace.fresh(spark, "ingest")
+    # An ingest instant late in the UTC day: its date must be the UTC date.
+    at = dt.datetime(2024, 3, 21, 23, 30, tzinfo=UTC)
+    lines = ["", "   ", '{"time":', reading(1), reading(1), "café à l'ouest"]
+    raw = spark.createDataFrame([(v,) for v in lines], "value STRING")
+    R.raw_to_bronze(spark, ACTIVITY, ws, raw, at, "activity-feed")
+    rows = R.read_bronze(spark, ACTIVITY, ws).collect()
+    assert Counter(r.value for r in rows) == Counter(lines)
+    assert {(r.datasource, r.status, r.p_ingestdate) for r in rows} == {
+        ("activity-feed", "new", dt.date(2024, 3, 21))}
+    assert {int(r.ingesttime.timestamp()) for r in rows} == {int(at.timestamp())}
+    R.raw_to_bronze(spark, ACTIVITY, ws, raw.limit(0), at)
+    assert R.read_bronze(spark, ACTIVITY, ws).count() == len(lines)
+
+
+def test_empty_stored_table_reads_with_its_schema(spark):
+    ws = Workspace.fresh(spark, "empty")
+    R.ensure_tables(spark, ACTIVITY, ws)
+    silver = R.read_silver(spark, ACTIVITY, ws)
+    assert silver.count() == 0
+    assert silver.columns == ["device_id", "steps", "eventtime", "name", "p_eventdate"]
+    assert [f.dataType.simpleString() for f in silver.schema.fields] == [
+        "int", "int", "timestamp", "string", "date"]
