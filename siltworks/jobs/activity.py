@@ -32,7 +32,7 @@ from siltworks.sources.tables import read_table
 from siltworks.workspace import Workspace
 
 
-def _adopted(spark: SparkSession, input_dir: str, label: str) -> Workspace:
+def adopted_workspace(spark: SparkSession, input_dir: str, label: str) -> Workspace:
     """A fresh workspace whose activity bronze holds the stored `activity_bronze` rows."""
     workspace = Workspace.fresh(spark, label)
     R.ensure_tables(spark, ACTIVITY, workspace)
@@ -74,7 +74,7 @@ def split_activity_clean_quarantine(spark: SparkSession, input_dir: str) -> Data
 
 def activity_bronze_to_silver(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the new rows of the stored bronze into silver; returns the rows appended."""
-    workspace = _adopted(spark, input_dir, "bronze-to-silver")
+    workspace = adopted_workspace(spark, input_dir, "bronze-to-silver")
     return R.bronze_to_silver(spark, ACTIVITY, workspace)
 
 
@@ -88,7 +88,7 @@ def repair_quarantined_activity(spark: SparkSession, input_dir: str) -> DataFram
 
 def load_repaired_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Append repaired readings to silver and mark their bronze rows loaded."""
-    workspace = _adopted(spark, input_dir, "load-repaired")
+    workspace = adopted_workspace(spark, input_dir, "load-repaired")
     R.refresh_dimension(spark, workspace, load(spark, input_dir, "people"))
     return R.load_repaired(spark, workspace)
 
@@ -100,7 +100,7 @@ def activity_refinery_run(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rebuild_activity_silver(spark: SparkSession, input_dir: str) -> DataFrame:
     """Silver recomputed from all of the stored bronze, repairs included."""
-    workspace = _adopted(spark, input_dir, "rebuild")
+    workspace = adopted_workspace(spark, input_dir, "rebuild")
     R.refresh_dimension(spark, workspace, load(spark, input_dir, "people"))
     return R.rebuild_activity(spark, workspace)
 
@@ -136,7 +136,7 @@ def replay_daily_batches(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def merge_bronze_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """The whole stored bronze, read back by name, after setting its new rows' statuses by payload."""
-    workspace = _adopted(spark, input_dir, "merge-status")
+    workspace = adopted_workspace(spark, input_dir, "merge-status")
     new = R.read_bronze(spark, ACTIVITY, workspace).where(F.col("status") == "new")
     source = parse_activity(new).select("value", target_status("device_id").alias("status"))
     merge_status(spark, ACTIVITY.bronze, R.tables(ACTIVITY, workspace)[0], source, "new")
@@ -146,7 +146,7 @@ def merge_bronze_status(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def read_stored_silver(spark: SparkSession, input_dir: str) -> DataFrame:
     """Silver as stored by a bronze-to-silver load, read back by path with its schema."""
-    workspace = _adopted(spark, input_dir, "stored-silver")
+    workspace = adopted_workspace(spark, input_dir, "stored-silver")
     R.bronze_to_silver(spark, ACTIVITY, workspace)
     return read_table(spark, ACTIVITY.silver, R.tables(ACTIVITY, workspace)[1])
 
@@ -159,7 +159,7 @@ def read_bronze_by_status(spark: SparkSession, input_dir: str, status: str = "qu
 
 def register_layer_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     """Register stored bronze and the current dimension by name; rows read back per name."""
-    workspace = _adopted(spark, input_dir, "register")
+    workspace = adopted_workspace(spark, input_dir, "register")
     R.refresh_dimension(spark, workspace, load(spark, input_dir, "people"))
     previous = spark.catalog.currentDatabase()
     database = workspace.database

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siltworks.jobs.activity import _adopted
+from siltworks.jobs.activity import adopted_workspace
 from siltworks.jobs.inputs import load
 from siltworks.operators.catalog import create_table_as_select, register_table, use_database
 from siltworks.operators.records import ACTIVITY
@@ -65,7 +65,7 @@ def erase_deleted_users(spark: SparkSession, input_dir: str) -> DataFrame:
     Bronze is the stored activity bronze after its new rows are loaded to silver; the
     result lists rows before, erased and after for each table.
     """
-    workspace = _adopted(spark, input_dir, "erase")
+    workspace = adopted_workspace(spark, input_dir, "erase")
     R.refresh_dimension(spark, workspace, load(spark, input_dir, "people"))
     R.bronze_to_silver(spark, ACTIVITY, workspace)
     current = read_table(spark, USERS, workspace.users)
