@@ -50,6 +50,17 @@ def merge_status(
     if check_conflicts and pairs.groupBy("value").count().where(F.col("count") > 1).limit(1).count():
         raise StatusConflict("a payload was given more than one target status")
 
+    overwrite_partitions(status_rewrite(spark, spec, path, pairs, from_status, partitions), spec, path)
+    spark.catalog.refreshByPath(path)
+
+
+def status_rewrite(spark: SparkSession, spec: TableSpec, path: str, pairs: DataFrame,
+                   from_status: str | None = None, partitions: list | None = None) -> DataFrame:
+    """Every row of the partitions holding a matched row, with its new status.
+
+    `pairs` holds distinct (`value`, `status`) pairs. The result has the table's
+    stored columns and is written back with dynamic partition overwrite.
+    """
     part = spec.partition_by
     bronze = read_table(spark, spec, path, technical=True)
     if partitions is not None:
@@ -64,5 +75,4 @@ def merge_status(
     updated = rows.join(targets, "value", "left").withColumn(
         "status", F.when(eligible, F.col("_target_status")).otherwise(F.col("status"))
     )
-    overwrite_partitions(updated.drop("_target_status"), spec, path)
-    spark.catalog.refreshByPath(path)
+    return updated.drop("_target_status")

@@ -44,3 +44,26 @@ def test_interpolation_plan(spark, data_dir, capsys):
     assert not [word for word in FORBIDDEN if word in plan]
     # The per-reading windows are partitioned by device and time bucket.
     assert "Window" in plan and "_bucket" in plan
+
+
+def test_status_merge_reads_only_the_batch_partitions(spark, capsys):
+    import datetime as dt
+
+    from siltworks.operators import ACTIVITY, adopt_bronze
+    from siltworks.operators.status import status_rewrite
+    from siltworks.plans import refinery as R
+    from siltworks.workspace import Workspace
+
+    ws = Workspace.fresh(spark, "merge-plan")
+    R.ensure_tables(spark, ACTIVITY, ws)
+    days = [dt.date(2024, 3, d) for d in (1, 2, 3)]
+    rows = spark.createDataFrame(
+        [(None, dt.datetime(2024, 3, 1), f"v{d.day}", "new", d) for d in days],
+        "datasource STRING, ingesttime TIMESTAMP, value STRING, status STRING, p_ingestdate DATE")
+    adopt_bronze(spark, rows, ACTIVITY.bronze, R.tables(ACTIVITY, ws)[0])
+    pairs = spark.createDataFrame([("v2", "loaded")], "value STRING, status STRING")
+    rewrite = status_rewrite(spark, ACTIVITY.bronze, R.tables(ACTIVITY, ws)[0], pairs, "new",
+                             partitions=[days[1]])
+    plan = plan_of(rewrite, capsys)
+    assert "PartitionFilters: [isnotnull(p_ingestdate" in plan and "2024-03-02" in plan
+    assert {(r.value, r.status) for r in rewrite.collect()} == {("v2", "loaded")}
