@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.jobs.inputs import load
-from siltworks.llm import byte_pairs, line_quality, token_files, url_filter
+from siltworks.llm import byte_pairs, line_quality, mixing, near_duplicates, token_files, toxicity, url_filter, vector_search
 from siltworks.workspace import Workspace
 
 
@@ -42,3 +42,48 @@ def judge_page_urls(spark: SparkSession, input_dir: str) -> DataFrame:
     """Allow or block every page by its URL, by rule or by learned path template."""
     judged = url_filter.judge_urls(load(spark, input_dir, "pages").select("page_id", "url"))
     return judged.select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others, on a scale of 256 steps."""
+    vectors = load(spark, input_dir, "embeddings")
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vectors = vectors.where(finite).select("vec_id", steps.alias("embedding"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def score_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that saw four fifths of the labels."""
+    docs, labels = load(spark, input_dir, "documents").select("doc_id", "text"), load(spark, input_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    docs = load(spark, input_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicate_classes(docs, Workspace.fresh(spark, "near-duplicates"))
+
+
+#: The mix of the training corpus: half from the large crawl, English at twice the weight of others.
+MIX_WEIGHTS = {
+    ("crawl",): 1.0,
+    ("curated",): 1.0,
+    ("crawl", "en"): 2.0,
+    ("curated", "en"): 2.0,
+}
+
+
+def mix_levels() -> dict[str, Column]:
+    """Domain, language and source of a document; the source `src0` is the crawl."""
+    domain = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+
+
+def mix_corpus(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Choose documents to the target weights, small sources up to three times over."""
+    docs = load(spark, input_dir, "documents")
+    mixed = mixing.mix(docs, mix_levels(), MIX_WEIGHTS, share=1.0, max_epochs=3)
+    return mixed.select("doc_id", "epoch", "lang", "source", F.ceil(F.octet_length("text") / 4).alias("n_tokens"))
