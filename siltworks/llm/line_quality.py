@@ -102,7 +102,8 @@ def judge(docs: DataFrame, text_col: str = "text", max_lost: float = 0.5) -> Dat
         *_repeated_words("lq_hashes"),
         ("base_failed", (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)),
         ("clean_text", F.array_join(F.filter("lq_lines", line_passes), "\n")),
-        ("kept", ~F.col("base_failed") & (F.length("clean_text") >= F.length(trimmed) * (1 - max_lost))),
+        # Always true, yet Spark moves no later filter below it, where each step would be computed over and over.
+        ("kept", (F.spark_partition_id() >= 0) & ~F.col("base_failed") & (F.length("clean_text") >= F.length(trimmed) * (1 - max_lost))),
     ]
     judged = docs
     for name, value in steps:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.jobs.inputs import load
-from siltworks.llm import byte_pairs, line_quality, mixing, near_duplicates, token_files, toxicity, url_filter, vector_search
+from siltworks.llm import byte_pairs, line_quality, mixing, near_duplicates, page_text, token_files, toxicity, url_filter, vector_search
 from siltworks.workspace import Workspace
 
 
@@ -87,3 +87,9 @@ def mix_corpus(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = load(spark, input_dir, "documents")
     mixed = mixing.mix(docs, mix_levels(), MIX_WEIGHTS, share=1.0, max_epochs=3)
     return mixed.select("doc_id", "epoch", "lang", "source", F.ceil(F.octet_length("text") / 4).alias("n_tokens"))
+
+
+def extract_page_text(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = page_text.extract(load(spark, input_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
