@@ -16,16 +16,21 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.words import Words, split_words, spread
+from siltworks.llm.words import Words, pack, slices, split_words, spread, unpack
 
 #: The split pattern that belongs to the rank files of byte-level BPE vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Words of a shard that a task remembers; beyond it they are encoded anew.
+MAX_WORDS = 500_000
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a rank file (a base64 token and its rank on each line)."""
     with open(path, "rb") as lines:
@@ -37,12 +42,28 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def _split(texts: pa.Array, shards: int) -> tuple[Words, np.ndarray]:
+    """The words of a block, with the distinct ones in order of shard and then of bytes.
+
+    Also returns where each shard starts. A word's shard depends on the word alone.
+    """
+    words = split_words(texts)
+    shard = pd.util.hash_array(np.array(words.distinct.to_pylist() or [b""], object), categorize=False) % np.uint64(shards)
+    shard = shard[: len(words.distinct)].astype(np.int32)
+    order = pa.compute.sort_indices(
+        pa.table({"shard": shard, "word": words.distinct}), [("shard", "ascending"), ("word", "ascending")]
+    ).to_numpy()
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    starts = np.searchsorted(shard[order], np.arange(shards + 1))
+    return Words(words.distinct.take(pa.array(order)), rank[words.codes], words.starts), starts
+
+
 def _block_key(words: Words) -> int:
-    """A key that two reads of the same batch of texts agree on."""
+    """A key that two reads of the same texts agree on."""
     digest = hashlib.blake2b(words.codes.tobytes(), digest_size=8)
     digest.update(words.starts.tobytes())
-    for word in words.distinct.slice(0, 1000).to_pylist():
-        digest.update(word + b"\0")
+    digest.update(pack(words.distinct.slice(0, 1000)))
     return int.from_bytes(digest.digest(), "little", signed=True)
 
 
@@ -61,71 +82,77 @@ def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id
     NULL and empty texts give no ids. Other columns of `docs` are not read. The input is
     read twice and must give the same rows both times, as stored tables do; otherwise the
     job fails rather than mixing up words.
+
+    Words travel packed: a row holds all words of one block that fall into one shard of the
+    vocabulary, and what comes back are their ids in the same order.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks_path()))
+    spark = docs.sparkSession
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path or default_ranks_path()))
+    shards = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = split_words(batch["text"])
-            order = np.argsort(np.argsort(-np.bincount(words.codes, minlength=len(words.distinct)), kind="stable"))
+        for block in (block for batch in batches for block in slices(batch, "text")):
+            words, _ = _split(block["text"], shards)
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([_block_key(words)], pa.int64()),
-                "ids": pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch["id"]),
+                "ids": pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), block["id"]),
                 "starts": pa.array([words.starts.astype(np.int32)], pa.list_(pa.int32())),
-                "positions": pa.array([_squeeze(order[words.codes])], pa.binary()),
+                "positions": pa.array([_squeeze(words.codes)], pa.binary()),
             })
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = split_words(batch["text"])
-            order = np.argsort(np.argsort(-np.bincount(words.codes, minlength=len(words.distinct)), kind="stable"))
-            key = _block_key(words)
-            for at in range(0, len(words.distinct), 50_000):
-                part = words.distinct.slice(at, 50_000)
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array(np.full(len(part), key), pa.int64()),
-                    "code": pa.array(order[at : at + len(part)], pa.int32()),
-                    "word": part.cast(pa.binary()),
-                })
+        for block in (block for batch in batches for block in slices(batch, "text")):
+            words, starts = _split(block["text"], shards)
+            filled = np.flatnonzero(np.diff(starts))
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array(np.full(len(filled), _block_key(words)), pa.int64()),
+                "shard": pa.array(filled, pa.int32()),
+                "words": pa.array([pack(words.distinct.slice(starts[s], starts[s + 1] - starts[s])) for s in filled], pa.binary()),
+            })
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         # The words are cut already where the pattern cuts, so a word's own matches are the text's.
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        shard, known = None, {}
         for batch in batches:
-            words = batch["word"].dictionary_encode()
-            ids = pa.array(
-                [np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes() for word in words.dictionary.to_pylist()],
-                pa.binary(),
-            )
-            yield pa.RecordBatch.from_pydict({"block": batch["block"], "code": batch["code"], "ids": ids.take(words.indices)})
+            for row in batch.to_pylist():
+                if row["shard"] != shard or len(known) > MAX_WORDS:
+                    shard, known = row["shard"], {}
+                bounds, data = unpack(row["words"])
+                ids = []
+                for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                    word = data[a:b]
+                    if word not in known:
+                        known[word] = np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
+                    ids.append(known[word])
+                yield pa.RecordBatch.from_pylist([{"block": row["block"], "shard": shard, "ids": pack(pa.array(ids, pa.binary()))}], packed)
 
     def assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
-        codes = words["code"].to_numpy()
-        order = np.unique(codes, return_index=True)[1]
-        parts = words["ids"].combine_chunks().cast(pa.large_binary()).take(pa.array(order))
-        bounds = np.frombuffer(parts.buffers()[1], np.int64)[: len(parts) + 1] // 4
-        table = np.frombuffer(parts.buffers()[2] or b"", "<u4")
+        parts = {row["shard"]: unpack(row["ids"]) for row in words.select(["shard", "ids"]).to_pylist()}
+        parts = [parts[shard] for shard in sorted(parts)]
+        table = np.frombuffer(b"".join(data for _, data in parts), "<u4")
+        bounds = np.append(0, np.cumsum(np.concatenate([np.diff(b) for b, _ in parts] or [np.zeros(0, np.int64)]))) // 4
         ids, token_ids = [], []
         for block in blocks.to_pylist():
-            starts = np.array(block["starts"])
-            positions = _unsqueeze(block["positions"], int(starts[-1]))
-            if len(positions) and int(positions.max()) >= len(parts):
+            starts = block["starts"]
+            codes = _unsqueeze(block["positions"], starts[-1])
+            if len(codes) and int(codes.max()) + 2 != len(bounds):
                 raise RuntimeError("the texts changed between two reads; store them before encoding")
             ids += block["ids"]
-            token_ids += [spread(table, bounds, positions[a:b])[0].tobytes() for a, b in zip(starts[:-1], starts[1:])]
+            token_ids += [spread(table, bounds, codes[a:b])[0].tobytes() for a, b in zip(starts[:-1], starts[1:])]
         return pa.table({"id": pa.array(ids, blocks["ids"].type.value_type), "token_ids": pa.array(token_ids, pa.binary())})
 
+    packed = pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("ids", pa.binary())])
     blocks = texts.mapInArrow(positions, f"block long, ids array<{id_type}>, starts array<int>, positions binary")
     words = (
-        texts.select("id", "text")
-        .mapInArrow(distinct_words, "block long, code int, word binary")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode_words, "block long, code int, ids binary")
+        texts.mapInArrow(distinct_words, "block long, shard int, words binary")
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(encode_words, "block long, shard int, ids binary")
     )
     encoded = blocks.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(assemble, f"id {id_type}, token_ids binary")
     return encoded.withColumnRenamed("id", id_col)

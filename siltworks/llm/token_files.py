@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siltworks.llm.words import split_words, spread
+from siltworks.llm.words import slices, split_words, spread
 
 _FRAME = struct.Struct("<QI")
 _CHECKSUM = struct.Struct("<I")
@@ -116,7 +116,7 @@ def write_sequences(
         encoder, store_and_path = _Encoder(definition.value), fs.FileSystem.from_uri(folder)
         store, path = store_and_path
         name, offset, start, out = f"{uuid.uuid4().hex}.tokens", 0, 0, None
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, "text")):
             out = out or store.open_output_stream(f"{path}/{name}", buffer_size=1 << 20)
             lengths, counts = [], []
             for ids in encoder(batch["text"]):

@@ -9,6 +9,7 @@ pieces than pieces.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,3 +63,35 @@ def spread(parts: np.ndarray, part_starts: np.ndarray, codes: np.ndarray) -> tup
     ends = np.cumsum(lengths)
     index = np.arange(ends[-1] if len(ends) else 0) + np.repeat(part_starts[codes] - (ends - lengths), lengths)
     return parts[index], ends
+
+
+def slices(batch: pa.RecordBatch, text_col: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where its texts pass `limit` bytes, so that memory stays bounded.
+
+    A longer text is a slice of its own.
+    """
+    ends = np.cumsum(pa.compute.binary_length(batch[text_col]).fill_null(0).to_numpy().astype(np.int64))
+    start = 0
+    while start < len(batch):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def pack(values: pa.Array) -> bytes:
+    """A compressed form of an array of strings of bytes."""
+    values = values.cast(pa.large_binary())
+    bounds = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    lengths = np.diff(bounds).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    data = lengths + bytes(memoryview(values.buffers()[2] or b"")[bounds[0] : bounds[-1]])
+    return np.array([len(values), len(data)], "<u8").tobytes() + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
+    """Where each string of a packed array starts (and the last one ends), and their bytes."""
+    count, size = np.frombuffer(packed[:16], "<u8").tolist()
+    data = pa.decompress(packed[16:], size, "zstd", asbytes=True)
+    planes = np.frombuffer(data[: 4 * count], np.uint8).reshape(4, count)
+    lengths = np.ascontiguousarray(planes.T).view("<u4").reshape(count)
+    return np.append(0, np.cumsum(lengths, dtype=np.int64)), data[4 * count :]
