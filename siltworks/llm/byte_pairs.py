@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def _split(texts: pa.Array, shards: int) -> tuple[Words, np.ndarray]:
     words = split_words(texts)
     shard = pd.util.hash_array(np.array(words.distinct.to_pylist() or [b""], object), categorize=False) % np.uint64(shards)
     shard = shard[: len(words.distinct)].astype(np.int32)
-    order = pa.compute.sort_indices(
+    order = pc.sort_indices(
         pa.table({"shard": shard, "word": words.distinct}), [("shard", "ascending"), ("word", "ascending")]
     ).to_numpy()
     rank = np.empty(len(order), np.int64)

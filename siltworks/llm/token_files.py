@@ -113,8 +113,8 @@ def write_sequences(
     id_type = texts.schema["id"].dataType.simpleString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, store_and_path = _Encoder(definition.value), fs.FileSystem.from_uri(folder)
-        store, path = store_and_path
+        encoder = _Encoder(definition.value)
+        store, path = fs.FileSystem.from_uri(folder)
         name, offset, start, out = f"{uuid.uuid4().hex}.tokens", 0, 0, None
         for batch in (part for batch in batches for part in slices(batch, "text")):
             out = out or store.open_output_stream(f"{path}/{name}", buffer_size=1 << 20)

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.workspace import shared_root
+
 #: A verdict and the start of the URLs it holds for: a host, with its subdomains, and a path.
 Rule = tuple[str, str]
 
@@ -66,6 +68,7 @@ def templates(urls: DataFrame) -> DataFrame:
     `urls` holds `host`, `shape` (the path's segments) and `label` (block, allow or NULL).
     Rows are counted by host and shape first, so a host with most of the URLs is no burden.
     """
+    shared_root(urls.sparkSession)  # sees to a checkpoint folder in a local session
     tree = urls.groupBy("host", "shape").agg(
         F.count("*").alias("n"), F.count("label").alias("labelled"), F.count_if(F.col("label") == "block").alias("blocked")
     ).withColumn("template", F.lit(""))
@@ -84,6 +87,8 @@ def templates(urls: DataFrame) -> DataFrame:
             .when(F.col("steady"), F.concat("template", F.lit("/"), "segment"))
             .otherwise(F.concat("template", F.lit("/*"))),
         ).drop("segment", "steady")
+        # The counts are used several times in the next round.
+        tree = tree.checkpoint()
     counts = lambda frame, *keys: frame.groupBy(*keys).agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     # Branches of one host are alike if they differ only in names and agree in their share of blocked examples.
     branches = counts(tree, "host", "template").select(

@@ -13,6 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +26,11 @@ DIMENSIONS = 16
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as the columns of a matrix of `width` rows; shorter ones end in zeros."""
-    lengths = np.array(pa.compute.list_value_length(vectors), np.int64)
+    lengths = np.array(pc.list_value_length(vectors), np.int64)
     matrix = np.zeros((width, len(lengths)))
     column = np.repeat(np.arange(len(lengths)), lengths)
     row = np.arange(len(column)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    matrix[row, column] = pa.compute.list_flatten(vectors).to_numpy()
+    matrix[row, column] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 

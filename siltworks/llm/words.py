@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def slices(batch: pa.RecordBatch, text_col: str, limit: int = 8 << 20) -> Iterat
 
     A longer text is a slice of its own.
     """
-    ends = np.cumsum(pa.compute.binary_length(batch[text_col]).fill_null(0).to_numpy().astype(np.int64))
+    ends = np.cumsum(pc.binary_length(batch[text_col]).fill_null(0).to_numpy().astype(np.int64))
     start = 0
     while start < len(batch):
         before = ends[start - 1] if start else 0
