@@ -101,9 +101,10 @@ def train(texts: list[str], toxic: list[int], dims: int = 4, steps: int = 300, r
     order = np.argsort(owner, kind="stable")
     gram, part, first = gram[order], part[order], np.searchsorted(owner[order], np.arange(n_words + 1))
     bags = np.zeros((len(texts), len(chosen)), np.float32)
-    at, ends = spread(np.arange(len(gram)), first, word)
-    of = np.repeat(np.arange(len(word)), np.diff(np.append(0, ends)))
-    np.add.at(bags, (text[of], gram[at]), (share[of] * part[at]).astype(np.float32))
+    for part_of in np.array_split(np.arange(len(word)), len(word) // 100_000 + 1):  # bounds the memory taken at once
+        at, ends = spread(np.arange(len(gram)), first, word[part_of])
+        of = np.repeat(part_of, np.diff(np.append(0, ends)))
+        np.add.at(bags, (text[of], gram[at]), (share[of] * part[at]).astype(np.float32))
 
     random = np.random.default_rng(seed)
     vectors, layer, bias = np.zeros((len(chosen), dims)), random.normal(0, 1, (dims, 2)), np.zeros(2)
@@ -136,7 +137,7 @@ def score_texts(model: Model, texts: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(means * SCALE + model.bias, -50, 50)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_texts: int = 3000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, max_texts: int = 1500) -> Model:
     """Train on the labelled documents, on at most about `max_texts` of each class.
 
     `labels` holds `doc_id` and `toxic` (0, 1; other values are no examples). The sample is
