@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number: optional sign, integer digits, a fraction. The fraction is dropped
+# A decimal number: optional sign, integer digits, a fraction, a digit somewhere. The fraction is dropped
 # and an empty integer part reads as 0, so '12.9' -> '12', '-7.9' -> '-7', '.5' -> '0'.
-_DECIMAL_TEXT = r"^\s*(?<sign>[+-]?)(?<whole>\d*)\.\d*\s*$"
+_DECIMAL_TEXT = r"^\s*(?=.*\d)(?<sign>[+-]?)(?<whole>\d*)\.\d*\s*$"
 
 # A timestamp with a space or 'T' between date and time and an optional fraction.
 _TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"

@@ -6,7 +6,8 @@ unknown keys are ignored. A field whose JSON value has the wrong type is NULL wh
 the other fields survive (Spark's permissive `from_json`).
 
 Each parse is a chain of projections: the struct is built once in one projection
-and its fields are read in the next, so the JSON text is scanned once per row.
+and its fields are read in the next. Two short scans before it see to it that the text
+is one object and nothing else.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ _PARSED = "_payload"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text holds one complete JSON object (keys are listed only then)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one complete JSON object, with nothing before or after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.json_object_keys(text).isNotNull() & alone
 
 
 def parse_object(text: Column, ddl: str) -> Column:
@@ -30,6 +32,16 @@ def parse_object(text: Column, ddl: str) -> Column:
     return F.when(is_json_object(text), F.from_json(text, ddl))
 
 
+def key_text(parsed: Column, value: Column, name: str) -> Column:
+    """A key field as the digits delivered.
+
+    `from_json` writes large fractional numbers with an exponent; those are read again as
+    a variant, which keeps the digits.
+    """
+    digits = F.try_variant_get(F.try_parse_json(value), f"$.{name}", "string")
+    return F.when(parsed.rlike(r"^-?\d\.\d+E-?\d+$"), F.coalesce(digits, parsed)).otherwise(parsed)
+
+
 def parse_activity(df: DataFrame, quarantine: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed activity columns from the `value` payload of each row.
 
@@ -38,7 +50,7 @@ def parse_activity(df: DataFrame, quarantine: bool = False, keep: tuple[str, ...
     ``quarantine=True`` it stays the text as delivered so it can be looked up.
     """
     payload = df.select("value", *keep, parse_object(F.col("value"), ACTIVITY_PAYLOAD_DDL).alias(_PARSED))
-    device = F.col(f"{_PARSED}.device_id")
+    device = key_text(F.col(f"{_PARSED}.device_id"), F.col("value"), "device_id")
     typed = payload.select(
         "value",
         (device if quarantine else lenient_int(device)).alias("device_id"),
@@ -78,6 +90,6 @@ def parse_movies(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     typed = {name: field(name) for name in MOVIE_TEXT_FIELDS}
     typed["CreatedDate"] = leading_date(field("CreatedDate"))
     typed["ReleaseDate"] = leading_date(field("ReleaseDate"))
-    typed["movie_id"] = lenient_int(field("Id"))
+    typed["movie_id"] = lenient_int(key_text(field("Id"), F.col("value"), "Id"))
     columns = [F.col("value")] + [typed[c].alias(c) for c in PARSED_MOVIE_COLUMNS[1:]]
     return payload.select(*columns, *keep)

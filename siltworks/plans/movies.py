@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,19 +36,30 @@ LANGUAGES = TableSpec(
 )
 
 
+def _is_stored(spark: SparkSession, path: str, kind: str) -> bool:
+    """Whether a finished write has left files at `path`."""
+    try:
+        return not spark.read.format(kind).load(path).isEmpty()
+    except AnalysisException:  # no such folder, or no data file in it
+        return False
+
+
 def movie_run(spark: SparkSession, workspace: Workspace, documents: DataFrame,
               ingest_time: datetime | None = None, datasource: str | None = None) -> DataFrame:
     """The whole movie job from documents (`file_path`, `content`); returns silver movies.
 
     Lands the documents, exports them as JSON lines to the raw folder, ingests the
     raw text into bronze, loads silver and marks every bronze row, then writes and
-    registers the genre, bridge and language relations.
+    registers the genre, bridge and language relations. A second run continues from the
+    landing table and the exported lines of the first, and ingests no raw file again.
     """
-    land_documents(documents, workspace.landing)
+    if not _is_stored(spark, workspace.landing, "parquet"):
+        land_documents(documents, workspace.landing)
     landing = read_landing(spark, workspace.landing)
-    export_lines(landing, workspace.raw)
-    R.raw_to_bronze(spark, MOVIES, workspace, read_raw_lines(spark, workspace.raw),
-                    ingest_time, datasource)
+    if not _is_stored(spark, workspace.raw, "text"):
+        export_lines(landing, workspace.raw)
+    raw = R.unseen_files(spark, MOVIES, workspace, read_raw_lines(spark, workspace.raw))
+    R.raw_to_bronze(spark, MOVIES, workspace, raw, ingest_time, datasource)
     R.bronze_to_silver(spark, MOVIES, workspace)
 
     parsed = MOVIES.parse(R.read_bronze(spark, MOVIES, workspace), ())

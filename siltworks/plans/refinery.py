@@ -73,6 +73,18 @@ def raw_to_bronze(spark: SparkSession, record: RecordSpec, workspace: Workspace,
     ingest_lines(spark, raw, record.bronze, tables(record, workspace)[0], ingest_time, datasource)
 
 
+def unseen_files(spark: SparkSession, record: RecordSpec, workspace: Workspace, raw: DataFrame) -> DataFrame:
+    """The raw lines of files (`_source_file`) that no earlier run has brought to bronze.
+
+    Lines that name no file are always new.
+    """
+    if "_source_file" not in raw.columns:
+        return raw
+    ensure_tables(spark, record, workspace)
+    seen = read_bronze(spark, record, workspace, technical=True).select("_source_file").distinct()
+    return raw.join(seen, "_source_file", "left_anti")
+
+
 # --- bronze -> silver ------------------------------------------------------------
 
 def stage_new_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace,
@@ -240,12 +252,13 @@ def activity_run(spark: SparkSession, workspace: Workspace, lines: DataFrame, pe
                  ingest_time: datetime | None = None, datasource: str | None = None) -> DataFrame:
     """The whole activity job: dimension, ingest, load, quarantine and repair.
 
-    Returns the silver table. A second run over the same stored tables adds nothing:
-    no bronze row is new and repaired rows are no longer quarantined.
+    Returns the silver table. Each raw file (`_source_file`) is ingested once, so a second
+    run over the same lines adds nothing, and one with more files adds those files.
     """
     refresh_dimension(spark, workspace, people)
     assert_unique_users(read_dimension(spark, workspace))
-    raw_to_bronze(spark, ACTIVITY, workspace, lines, ingest_time, datasource)
+    raw_to_bronze(spark, ACTIVITY, workspace, unseen_files(spark, ACTIVITY, workspace, lines),
+                  ingest_time, datasource)
     # New rows are loaded and repaired in one pass; rows quarantined by earlier runs
     # are then retried against the refreshed dimension.
     load_new_activity(spark, workspace, checked=True)

@@ -115,13 +115,16 @@ def interpolate_broken(silver: DataFrame, bucket_seconds: int = 3600) -> DataFra
         "device_id", "_bucket", "_t", F.lit(None).cast("int").alias("_valid"),
         "eventtime", F.lit(True).alias("_broken"),
     ))
+    # Spark recomputes a frame that ends at the last row for every row, so what follows a
+    # reading is what comes before it in descending order.
     inside = Window.partitionBy("device_id", "_bucket").orderBy("_t")
+    inside_back = Window.partitionBy("device_id", "_bucket").orderBy(F.desc("_t"))
     local = points.select(
         "device_id", "_bucket", "eventtime", "_broken",
         F.last("_valid", ignorenulls=True).over(
             inside.rangeBetween(Window.unboundedPreceding, -1)).alias("_prev_in"),
-        F.first("_valid", ignorenulls=True).over(
-            inside.rangeBetween(1, Window.unboundedFollowing)).alias("_next_in"),
+        F.last("_valid", ignorenulls=True).over(
+            inside_back.rangeBetween(Window.unboundedPreceding, -1)).alias("_next_in"),
     ).where("_broken")
 
     summary = valid.groupBy("device_id", "_bucket").agg(
@@ -135,12 +138,13 @@ def interpolate_broken(silver: DataFrame, bucket_seconds: int = 3600) -> DataFra
         F.max("_first").alias("_first"), F.max("_last").alias("_last")
     )
     across = Window.partitionBy("device_id").orderBy("_bucket")
+    across_back = Window.partitionBy("device_id").orderBy(F.desc("_bucket"))
     neighbours = summary.select(
         "device_id", "_bucket",
         F.last("_last", ignorenulls=True).over(
             across.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_out"),
-        F.first("_first", ignorenulls=True).over(
-            across.rowsBetween(1, Window.unboundedFollowing)).alias("_next_out"),
+        F.last("_first", ignorenulls=True).over(
+            across_back.rowsBetween(Window.unboundedPreceding, -1)).alias("_next_out"),
     )
     joined = local.join(neighbours, ["device_id", "_bucket"], "left")
     prev = F.coalesce("_prev_in", "_prev_out")

@@ -18,7 +18,7 @@ from siltworks.functions import (
 
 INT_CASES = [
     ("7", 7), (" 7 ", 7), ("+7", 7), ("007", 7), ("7.0", 7), ("7.", 7), ("7.9", 7),
-    ("-7.9", -7), (".5", 0), (".", 0), ("1e2", None), ("2147483647", 2147483647),
+    ("-7.9", -7), (".5", 0), (".", None), ("1e2", None), ("2147483647", 2147483647),
     ("2147483648", None), ("-2147483648", -2147483648), ("ab-12", None), ("", None),
     (None, None), ("12 3", None), ("d7599677-879f-4aea-a7ab-56057c8da907", None),
 ]
