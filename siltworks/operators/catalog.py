@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.operators.tables import overwrite_table
 from siltworks.schemas import TableSpec
+from siltworks.workspace import Workspace
 
 
 def _quote(name: str) -> str:
@@ -47,3 +48,21 @@ def create_table_as_select(spark: SparkSession, database: str, spec: TableSpec,
     """Replace a named table with the result of a query, written to `path`."""
     overwrite_table(query, spec, path)
     return register_table(spark, database, spec, path)
+
+
+def empty_partitions(spark: SparkSession, workspace: Workspace, spec: TableSpec, path: str, values: list) -> None:
+    """Remove all rows of some partitions of a stored table, given by their partition values."""
+    previous = spark.catalog.currentDatabase()
+    try:
+        use_database(spark, workspace.database, workspace.catalog)
+        table = register_table(spark, workspace.database, spec, path, f"{spec.name}_emptied")
+        columns = ", ".join("NULL" for name in spec.columns if name != spec.partition_by)
+        for value in values:
+            literal = "NULL" if value is None else _literal(str(value))
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION ({_quote(spec.partition_by)} = {literal}) "
+                f"SELECT {columns} WHERE false"
+            )
+        spark.sql(f"DROP TABLE {table}")
+    finally:
+        spark.catalog.setCurrentDatabase(previous)

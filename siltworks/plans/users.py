@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.casts import lenient_int
 from siltworks.functions.payloads import parse_activity
+from siltworks.operators.catalog import empty_partitions
 from siltworks.operators.tables import overwrite_partitions, overwrite_table, stage
 from siltworks.schemas import USERS, TableSpec
 from siltworks.sources.tables import read_table
@@ -120,11 +121,16 @@ def deletion_impact(deletions: DataFrame, current: DataFrame, requests: DataFram
     )
 
 
-def _erase_from(spark: SparkSession, spec: TableSpec, path: str, keep: DataFrame,
+def _erase_from(spark: SparkSession, workspace: Workspace, spec: TableSpec, path: str, keep: DataFrame,
                 erased: DataFrame) -> None:
     part = spec.partition_by
     touched = erased.select(part).distinct()
     overwrite_partitions(keep.join(touched, part, "left_semi"), spec, path)
+    # Overwriting by rows leaves a partition alone that no row is left for.
+    left = keep.select(part).distinct().withColumnRenamed(part, "_left")
+    emptied = touched.join(left, touched[part].eqNullSafe(left["_left"]), "left_anti").collect()
+    if emptied:
+        empty_partitions(spark, workspace, spec, path, [row[0] for row in emptied])
     spark.catalog.refreshByPath(path)
 
 
@@ -158,14 +164,14 @@ def erase_users(spark: SparkSession, workspace: Workspace, deletions: DataFrame,
         ids, keyed["_text"] == ids["_gone_user"], "left").withColumn(
         "_erase", F.col("_gone_device").isNotNull() | F.col("_gone_user").isNotNull())
     staged = stage(flagged.select(*bronze.columns, "_erase"), workspace, "bronze-erase")
-    _erase_from(spark, bronze_spec, bronze_path, staged.where(~F.col("_erase")).drop("_erase"),
+    _erase_from(spark, workspace, bronze_spec, bronze_path, staged.where(~F.col("_erase")).drop("_erase"),
                 staged.where("_erase"))
 
     silver = read_table(spark, silver_spec, silver_path, technical=True)
     silver_flagged = stage(silver.join(devices, silver["device_id"] == devices["_gone_device"], "left")
                            .withColumn("_erase", F.col("_gone_device").isNotNull())
                            .drop("_gone_device"), workspace, "silver-erase")
-    _erase_from(spark, silver_spec, silver_path,
+    _erase_from(spark, workspace, silver_spec, silver_path,
                 silver_flagged.where(~F.col("_erase")).drop("_erase"),
                 silver_flagged.where("_erase"))
 

@@ -4,7 +4,7 @@ import json
 
 from siltworks.functions.payloads import parse_activity, parse_movies
 from siltworks.operators import ACTIVITY
-from siltworks.plans import movies, refinery
+from siltworks.plans import movies, refinery, users
 from siltworks.workspace import Workspace
 
 PEOPLE = "name string, address string, phone_number string, user_id string, device_id long, snapshot_at timestamp"
@@ -39,3 +39,21 @@ def test_keys_keep_their_digits_and_need_one_object(spark):
     assert [row.movie_id for row in parse_movies(df).collect()] == [12345678, None, None, None]
     assert [row.device_id for row in parse_activity(df).collect()] == [12345678, None, None, None]
     assert parse_activity(df, quarantine=True).first().device_id == "12345678.5"
+
+
+def test_erasure_empties_whole_partitions(spark):
+    workspace = Workspace.fresh(spark, "test-erase")
+    people = spark.sql(
+        "SELECT 'N' AS name, 'S' AS address, '1' AS phone_number, id AS user_id, device_id, timestamp'2024-01-01' AS snapshot_at"
+        " FROM VALUES ('u1', 1L), ('u2', 2L) AS t(id, device_id)"
+    )
+    undated = json.dumps({"name": "A", "device_id": "1", "steps": 5})
+    rows = [(reading("1"), "a"), (undated, "a")]
+    lines = spark.createDataFrame(rows, "value string, _source_file string")
+    refinery.activity_run(spark, workspace, lines, people)
+    bronze, silver = refinery.tables(ACTIVITY, workspace)
+    deletions = spark.createDataFrame([("u1",)], "user_id string")
+    report = users.erase_users(spark, workspace, deletions, ACTIVITY.bronze, bronze, ACTIVITY.silver, silver).collect()
+    assert {row.table_name: (row.rows_erased, row.rows_after) for row in report} == {
+        "users": (1, 1), "bronze": (2, 0), "silver": (2, 0)
+    }
