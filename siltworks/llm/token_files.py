@@ -16,10 +16,12 @@ repeated task left behind is never read.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,35 +63,65 @@ def unframe(record: bytes) -> bytes:
     return data
 
 
+#: Words that are one match of the split pattern: letters, digits or other signs after at most one space.
+_PLAIN = re.compile(rb" ?(?:(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+|[0-9]+|[!-/:-@\[-`{-~]+)")
+
+
+def _byte_signs() -> dict[int, str]:
+    """The sign that stands for each byte in a byte-level vocabulary: itself if it can be seen, else the next from U+0100 on."""
+    hidden = [*range(33), *range(127, 161), 173]
+    return {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
 class _Encoder:
-    """Encodes batches of texts with a tokenizer file, each new word once."""
+    """Encodes batches of texts with a byte-level BPE tokenizer file, each new word once.
+
+    Plain words go straight to the tokenizer's BPE model, all others through its whole course.
+    """
 
     #: Words kept from batch to batch; beyond it, the words are forgotten and met anew.
-    MAX_WORDS = 400_000
+    MAX_WORDS = 800_000
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.width.itemsize == 2 else "I"
+        self.signs = _byte_signs()
         self.known: dict[bytes, bytes] = {}
 
+    def _encode(self, word: bytes) -> bytes:
+        if _PLAIN.fullmatch(word):
+            ids = [token.id for token in self.model.tokenize(word.decode("latin-1").translate(self.signs))]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        words = split_words(texts)
-        distinct = words.distinct.to_pylist()
+        words = split_words(texts, by_kind=True)
         if len(self.known) > self.MAX_WORDS:
             self.known = {}
-        new = [word for word in distinct if word not in self.known]
-        encodings = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, self.width).tobytes()) for word, e in zip(new, encodings))
-        parts = [self.known[word] for word in distinct]
+        parts = []
+        for word in words.distinct.to_pylist():
+            ids = self.known.get(word)
+            if ids is None:
+                ids = self.known[word] = self._encode(word)
+            parts.append(ids)
         bounds = np.append(0, np.cumsum([len(part) for part in parts], dtype=np.int64)) // self.width.itemsize
         table = np.frombuffer(b"".join(parts), self.width)
         for a, b in zip(words.starts[:-1], words.starts[1:]):
             yield spread(table, bounds, words.codes[a:b])[0]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    """One encoder for all tasks of a Python worker, so that they share the words they know."""
+    return _Encoder(definition)
+
+
 def write_sequences(
     docs: DataFrame,
     folder: str,
@@ -113,7 +145,7 @@ def write_sequences(
     id_type = texts.schema["id"].dataType.simpleString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
+        encoder = _encoder(definition.value)
         store, path = fs.FileSystem.from_uri(folder)
         name, offset, start, out = f"{uuid.uuid4().hex}.tokens", 0, 0, None
         for batch in (part for batch in batches for part in slices(batch, "text")):

@@ -26,11 +26,25 @@ class Words:
     starts: np.ndarray
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """1 for bytes of letters, 2 for digits, 3 for other signs of ASCII, 0 where that is not told."""
+    table = np.zeros(256, np.uint8)
+    table[33:127] = [1 if chr(i).isalpha() else 2 if chr(i).isdigit() else 3 for i in range(33, 127)]
+    kinds = table[data]
+    # 0xC3 leads the letters U+00C0 to U+00FF, among them only two signs.
+    lead = np.flatnonzero(data == 0xC3)
+    lead = lead[(data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7)]
+    kinds[lead] = kinds[lead + 1] = 1
+    return kinds
+
+
+def split_words(texts: pa.Array | pa.ChunkedArray, by_kind: bool = False) -> Words:
     """Cut every text of the batch into words. NULL and empty texts have none.
 
     Blanks after characters of three or more bytes, or after the few two-byte ones that
-    may be white space themselves, are no cuts; such words are only longer.
+    may be white space themselves, are no cuts; such words are only longer. `by_kind` also
+    cuts between letters, digits and other signs, where such tokenizers cut as well; an
+    apostrophe stays with what follows, as it may open a short form such as `'s`.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -46,6 +60,9 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     # 0xC3 to 0xDF lead the two-byte characters from U+00C0 on, none of which is white space.
     after_word[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     cut = blank & after_word
+    if by_kind:
+        kinds = _kinds(data)
+        cut[1:] |= (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0) & (data[:-1] != ord("'"))
     filled = offsets[:-1][np.diff(offsets) > 0]
     cut[filled] = True
     at = np.flatnonzero(cut)

@@ -1,6 +1,7 @@
 """Encoding against the tokenizer libraries on whole texts, and exact round trips."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -43,3 +44,12 @@ def test_damaged_records_are_found():
         damaged[at] ^= 1
         with pytest.raises(ValueError):
             token_files.unframe(bytes(damaged))
+
+
+def test_odd_signs_give_the_ids_of_whole_texts():
+    definition = open(token_files.default_tokenizer_path(), encoding="utf-8").read()
+    encoder, random = token_files._Encoder(definition), np.random.default_rng(5)
+    signs = ["'", "'s", "'ll", "s", " ", "  ", "\n", " ", "　", "\x1c", "é", "×", "é", "12", "²", ",", "!!", "中", "<|endoftext|>"]
+    texts = ["".join(random.choice(signs, random.integers(1, 12))) for _ in range(3000)]
+    whole = [found.ids for found in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder(pa.array(texts))] == whole
