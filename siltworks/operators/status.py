@@ -54,6 +54,25 @@ def merge_status(
     spark.catalog.refreshByPath(path)
 
 
+def mark_rows(spark: SparkSession, spec: TableSpec, path: str, marks: DataFrame, partitions: list) -> None:
+    """Set `status` on the stored rows that `marks` names by `_row_id`, each id once.
+
+    `partitions` lists the partition values that hold those rows; only they are rewritten.
+    Row ids are unique, so no key of the join is hot, however often a payload repeats.
+    """
+    overwrite_partitions(marked_rows(spark, spec, path, marks, partitions), spec, path)
+    spark.catalog.refreshByPath(path)
+
+
+def marked_rows(spark: SparkSession, spec: TableSpec, path: str, marks: DataFrame, partitions: list) -> DataFrame:
+    """Every row of the given partitions, with its new status if `marks` has one."""
+    stored = read_table(spark, spec, path, technical=True).where(F.col(spec.partition_by).isin(list(partitions)))
+    marks = marks.select("_row_id", F.col("status").alias("_target_status"))
+    return stored.join(marks, "_row_id", "left").withColumn(
+        "status", F.coalesce("_target_status", "status")
+    ).drop("_target_status")
+
+
 def status_rewrite(spark: SparkSession, spec: TableSpec, path: str, pairs: DataFrame,
                    from_status: str | None = None, partitions: list | None = None) -> DataFrame:
     """Every row of the partitions holding a matched row, with its new status.

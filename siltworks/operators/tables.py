@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -106,3 +109,17 @@ def stage(df: DataFrame, workspace: Workspace, label: str) -> DataFrame:
     path = workspace.staging(label)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame, workspace: Workspace, label: str) -> Iterator[DataFrame]:
+    """Like `stage`, for the length of a `with` block; the stored copy is emptied after it.
+
+    So no second copy of people's data outlives the step that needed it.
+    """
+    spark, path = df.sparkSession, workspace.staging(label)
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)

@@ -30,13 +30,14 @@ from siltworks.operators.repair import (
     repair_rows,
     usable_devices,
 )
-from siltworks.operators.status import merge_status
+from siltworks.operators.status import mark_rows
 from siltworks.operators.tables import (
     append_checked,
     create_table,
     overwrite_partitions,
     overwrite_table,
     stage,
+    staged,
 )
 from siltworks.schemas import USERS
 from siltworks.sources.tables import read_table
@@ -87,16 +88,22 @@ def unseen_files(spark: SparkSession, record: RecordSpec, workspace: Workspace,
 
 # --- bronze -> silver ------------------------------------------------------------
 
-def stage_new_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace,
-                    ingest_dates: list | None = None) -> DataFrame:
-    """Parse the bronze rows with status 'new' once and stage them with their row id.
+def new_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace,
+              ingest_dates: list | None = None) -> DataFrame:
+    """The parsed bronze rows with status 'new', with their row id.
 
     `ingest_dates` limits the scan to those bronze partitions.
     """
     bronze = read_bronze(spark, record, workspace, technical=True).where(F.col("status") == "new")
     if ingest_dates is not None:
         bronze = bronze.where(F.col("p_ingestdate").isin(list(ingest_dates)))
-    return stage(record.parse(bronze, ("_row_id", "p_ingestdate")), workspace, f"{record.name}-batch")
+    return record.parse(bronze, ("_row_id", "p_ingestdate"))
+
+
+def stage_new_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace,
+                    ingest_dates: list | None = None) -> DataFrame:
+    """`new_batch`, stored in the shared folder; for callers that take the steps of a load one by one."""
+    return stage(new_batch(spark, record, workspace, ingest_dates), workspace, f"{record.name}-batch")
 
 
 @dataclass(frozen=True)
@@ -116,17 +123,26 @@ def batch_partitions(batch: DataFrame, silver_part: str) -> BatchPartitions:
     )
 
 
-def _not_yet_loaded(spark: SparkSession, record: RecordSpec, workspace: Workspace,
-                    rows: DataFrame, silver_values: list) -> DataFrame:
-    """The rows whose bronze row id is not yet in silver.
-
-    Only silver partitions the rows could have reached are read: the batch's own
-    partition values and the NULL partition.
-    """
+def _reached(spark: SparkSession, record: RecordSpec, workspace: Workspace, silver_values: list) -> DataFrame:
+    """The silver partitions a batch could have reached: its own partition values and the NULL partition."""
     part = record.silver.partition_by
-    loaded = read_silver(spark, record, workspace, technical=True).where(
+    return read_silver(spark, record, workspace, technical=True).where(
         F.col(part).isin(list(silver_values)) | F.col(part).isNull()
-    ).select("_bronze_row_id")
+    )
+
+
+def _loaded_rows(spark: SparkSession, record: RecordSpec, workspace: Workspace, batch: DataFrame,
+                 silver_values: list) -> DataFrame:
+    """The rows that silver now holds of a staged batch, found by their ids, the only part of it that stays staged."""
+    ids = stage(batch.select("_row_id"), workspace, f"{record.name}-ids")
+    silver = _reached(spark, record, workspace, silver_values)
+    return silver.join(ids, silver["_bronze_row_id"] == ids["_row_id"], "left_semi").select(*record.silver.columns)
+
+
+def _not_yet_loaded(spark: SparkSession, record: RecordSpec, workspace: Workspace,
+                    rows: DataFrame, silver_values: list) -> DataFrame:
+    """The rows whose bronze row id is not yet in silver."""
+    loaded = _reached(spark, record, workspace, silver_values).select("_bronze_row_id")
     return rows.join(loaded, rows["_bronze_row_id"] == loaded["_bronze_row_id"], "left_anti")
 
 
@@ -157,25 +173,25 @@ def mark_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace, ba
                parts: BatchPartitions | None = None) -> None:
     """Set each staged 'new' row to 'loaded' or 'quarantined' in one partition rewrite."""
     parts = parts or batch_partitions(batch, record.silver.partition_by)
-    pairs = batch.select("value", target_status(record.key).alias("status"))
-    merge_status(spark, record.bronze, tables(record, workspace)[0], pairs, "new",
-                 check_conflicts=False, partitions=parts.ingest_dates)
+    mark_rows(spark, record.bronze, tables(record, workspace)[0],
+              batch.select("_row_id", target_status(record.key).alias("status")), parts.ingest_dates)
 
 
 def bronze_to_silver(spark: SparkSession, record: RecordSpec, workspace: Workspace,
                      ingest_dates: list | None = None) -> DataFrame:
     """Load the new bronze rows: clean rows to silver, every new row marked.
 
-    Returns the silver rows of this batch (contract columns), read from the staged
-    batch so they stay valid after bronze is rewritten. An empty batch writes nothing.
+    Returns the rows that silver holds of this batch (contract columns). An empty
+    batch changes neither table.
     """
     ensure_tables(spark, record, workspace)
-    batch = stage_new_batch(spark, record, workspace, ingest_dates)
-    parts = batch_partitions(batch, record.silver.partition_by)
-    if parts.ingest_dates:
+    with staged(new_batch(spark, record, workspace, ingest_dates), workspace, f"{record.name}-batch") as batch:
+        parts = batch_partitions(batch, record.silver.partition_by)
+        if not parts.ingest_dates:
+            return read_silver(spark, record, workspace).where("false")
         append_clean(spark, record, workspace, batch, parts)
         mark_batch(spark, record, workspace, batch, parts)
-    return batch.where(F.col(record.key).isNotNull()).select(*record.silver.columns)
+        return _loaded_rows(spark, record, workspace, batch, parts.silver_values)
 
 
 # --- the user dimension and repair -----------------------------------------------
@@ -191,11 +207,11 @@ def read_dimension(spark: SparkSession, workspace: Workspace) -> DataFrame:
     return read_table(spark, USERS, workspace.users)
 
 
-def stage_repair_batch(spark: SparkSession, workspace: Workspace, checked: bool = False,
-                       ingest_dates: list | None = None) -> DataFrame:
-    """Repair the quarantined activity rows through the stored dimension, staged once.
+def repair_batch(spark: SparkSession, workspace: Workspace, checked: bool = False,
+                 ingest_dates: list | None = None) -> DataFrame:
+    """The quarantined activity rows that the stored dimension repairs.
 
-    Fails before anything is staged or written if the dimension repeats a user_id.
+    Fails before anything is written if the dimension repeats a user_id.
     `ingest_dates` limits the scan to those bronze partitions, for callers that know
     older quarantined rows were already tried against the same dimension.
     """
@@ -207,26 +223,25 @@ def stage_repair_batch(spark: SparkSession, workspace: Workspace, checked: bool
     )
     if ingest_dates is not None:
         quarantined = quarantined.where(F.col("p_ingestdate").isin(list(ingest_dates)))
-    return stage(repair_rows(quarantined, dimension, keep=("_row_id", "p_ingestdate")),
-                 workspace, "repair-batch")
+    return repair_rows(quarantined, dimension, keep=("_row_id", "p_ingestdate"))
 
 
 def load_repaired(spark: SparkSession, workspace: Workspace, checked: bool = False,
                   ingest_dates: list | None = None) -> DataFrame:
     """Append repaired readings to silver and mark their bronze rows 'loaded'.
 
-    Only rows that are 'quarantined' change; returns the repaired silver rows. With
-    nothing to repair, nothing is written.
+    Only rows that are 'quarantined' change; returns the repaired rows that silver
+    holds. With nothing to repair, neither table changes.
     """
     ensure_tables(spark, ACTIVITY, workspace)
-    batch = stage_repair_batch(spark, workspace, checked, ingest_dates)
-    parts = batch_partitions(batch, ACTIVITY.silver.partition_by)
-    if parts.ingest_dates:
+    with staged(repair_batch(spark, workspace, checked, ingest_dates), workspace, "repair-batch") as batch:
+        parts = batch_partitions(batch, ACTIVITY.silver.partition_by)
+        if not parts.ingest_dates:
+            return read_silver(spark, ACTIVITY, workspace).where("false")
         append_to_silver(spark, ACTIVITY, workspace, batch, "repair", parts.silver_values)
-        pairs = batch.select("value", F.lit("loaded").alias("status"))
-        merge_status(spark, ACTIVITY.bronze, tables(ACTIVITY, workspace)[0], pairs, "quarantined",
-                     check_conflicts=False, partitions=parts.ingest_dates)
-    return batch.select(*ACTIVITY.silver.columns)
+        mark_rows(spark, ACTIVITY.bronze, tables(ACTIVITY, workspace)[0],
+                  batch.select("_row_id", F.lit("loaded").alias("status")), parts.ingest_dates)
+        return _loaded_rows(spark, ACTIVITY, workspace, batch, parts.silver_values)
 
 
 # --- whole runs --------------------------------------------------------------------
@@ -272,34 +287,32 @@ def resolve_activity_keys(bronze: DataFrame, dimension: DataFrame, carried: tupl
 
     A row whose integer device key is present keeps it (`_origin` 'parse'); a row
     without one whose text device field equals a current user id takes that user's
-    device (`_origin` 'repair'); the rest get a NULL `device_id`. One left join on
-    the text key does both, so each row is parsed and looked up in a single pass.
+    device (`_origin` 'repair'); the rest get a NULL `device_id`. Only rows without
+    a key of their own are looked up, so the many good rows are never shuffled.
     """
     parsed = parse_activity(bronze, quarantine=True, keep=carried).withColumnRenamed(
         "device_id", "_device_text"
     ).withColumn("_own_device", lenient_int(F.col("_device_text")))
-    devices = usable_devices(dimension)
-    joined = parsed.join(
-        devices,
-        parsed["_own_device"].isNull() & (parsed["_device_text"] == devices["user_id"]),
-        "left",
-    )
-    return joined.select(
-        "value",
-        F.coalesce("_own_device", "_repair_device").alias("device_id"),
-        "steps", "eventtime", "name", "p_eventdate", *carried,
-        F.when(F.col("_own_device").isNotNull(), F.lit("parse"))
-        .when(F.col("_repair_device").isNotNull(), F.lit("repair")).alias("_origin"),
-    )
+    looked_up = parsed.where("_own_device IS NULL").join(
+        usable_devices(dimension).withColumnRenamed("user_id", "_device_text"), "_device_text", "left")
+
+    def keyed(rows: DataFrame, device: str, origin: str) -> DataFrame:
+        return rows.select(
+            "value", F.col(device).alias("device_id"), "steps", "eventtime", "name", "p_eventdate", *carried,
+            F.when(F.col(device).isNotNull(), F.lit(origin)).alias("_origin"),
+        )
+
+    return keyed(parsed.where("_own_device IS NOT NULL"), "_own_device", "parse").unionByName(
+        keyed(looked_up, "_repair_device", "repair"))
 
 
 def load_new_activity(spark: SparkSession, workspace: Workspace, ingest_dates: list | None = None,
-                      checked: bool = False) -> DataFrame:
-    """Load the new activity rows with repair in one pass: one staged batch, one append, one merge.
+                      checked: bool = False) -> None:
+    """Load the new activity rows with repair in one pass: one staged batch, one append, one marking.
 
     Equivalent to `bronze_to_silver` followed by `load_repaired` for these rows: rows
     with a usable key or a current user's device go to silver and become 'loaded',
-    the rest 'quarantined'. Returns the silver rows of the batch.
+    the rest 'quarantined'.
     """
     ensure_tables(spark, ACTIVITY, workspace)
     dimension = read_dimension(spark, workspace)
@@ -308,14 +321,13 @@ def load_new_activity(spark: SparkSession, workspace: Workspace, ingest_dates: l
     bronze = read_bronze(spark, ACTIVITY, workspace, technical=True).where(F.col("status") == "new")
     if ingest_dates is not None:
         bronze = bronze.where(F.col("p_ingestdate").isin(list(ingest_dates)))
-    batch = stage(resolve_activity_keys(bronze, dimension, ("_row_id", "p_ingestdate")),
-                  workspace, "activity-load")
-    parts = batch_partitions(batch, ACTIVITY.silver.partition_by)
-    if parts.ingest_dates:
-        append_to_silver(spark, ACTIVITY, workspace, batch.where(F.col("device_id").isNotNull()),
-                         None, parts.silver_values)
-        mark_batch(spark, ACTIVITY, workspace, batch, parts)
-    return batch.where(F.col("device_id").isNotNull()).select(*ACTIVITY.silver.columns)
+    keyed = resolve_activity_keys(bronze, dimension, ("_row_id", "p_ingestdate"))
+    with staged(keyed, workspace, "activity-load") as batch:
+        parts = batch_partitions(batch, ACTIVITY.silver.partition_by)
+        if parts.ingest_dates:
+            append_to_silver(spark, ACTIVITY, workspace, batch.where(F.col("device_id").isNotNull()),
+                             None, parts.silver_values)
+            mark_batch(spark, ACTIVITY, workspace, batch, parts)
 
 
 def rebuild_activity(spark: SparkSession, workspace: Workspace) -> DataFrame:
@@ -329,17 +341,17 @@ def rebuild_activity(spark: SparkSession, workspace: Workspace) -> DataFrame:
     bronze_path, silver_path = tables(ACTIVITY, workspace)
     bronze = read_bronze(spark, ACTIVITY, workspace, technical=True)
     carried = ("datasource", "ingesttime", "p_ingestdate", "_source_file", "_row_id")
-    staged = stage(resolve_activity_keys(bronze, dimension, carried), workspace, "rebuild")
-    silver_rows = staged.where(F.col("device_id").isNotNull()).select(
-        *ACTIVITY.silver.columns, F.col("_row_id").alias("_bronze_row_id"), "_origin",
-    )
-    overwrite_table(silver_rows, ACTIVITY.silver, silver_path)
-    statuses = staged.select(
-        "datasource", "ingesttime", "value",
-        target_status("device_id").alias("status"),
-        "p_ingestdate", "_source_file", "_row_id",
-    )
-    overwrite_partitions(statuses, ACTIVITY.bronze, bronze_path)
+    with staged(resolve_activity_keys(bronze, dimension, carried), workspace, "rebuild") as rows:
+        silver_rows = rows.where(F.col("device_id").isNotNull()).select(
+            *ACTIVITY.silver.columns, F.col("_row_id").alias("_bronze_row_id"), "_origin",
+        )
+        overwrite_table(silver_rows, ACTIVITY.silver, silver_path)
+        statuses = rows.select(
+            "datasource", "ingesttime", "value",
+            target_status("device_id").alias("status"),
+            "p_ingestdate", "_source_file", "_row_id",
+        )
+        overwrite_partitions(statuses, ACTIVITY.bronze, bronze_path)
     spark.catalog.refreshByPath(bronze_path)
     spark.catalog.refreshByPath(silver_path)
     return read_silver(spark, ACTIVITY, workspace)
@@ -350,17 +362,17 @@ def rebuild_silver(spark: SparkSession, record: RecordSpec, workspace: Workspace
     bronze_path, silver_path = tables(record, workspace)
     bronze = read_bronze(spark, record, workspace, technical=True)
     carried = ("datasource", "ingesttime", "p_ingestdate", "_source_file", "_row_id")
-    staged = stage(record.parse(bronze, carried), workspace, f"{record.name}-rebuild")
-    silver_rows = staged.where(F.col(record.key).isNotNull()).select(
-        *record.silver.columns, F.col("_row_id").alias("_bronze_row_id"),
-        F.lit("parse").alias("_origin"),
-    )
-    overwrite_table(silver_rows, record.silver, silver_path)
-    statuses = staged.select(
-        "datasource", "ingesttime", "value", target_status(record.key).alias("status"),
-        "p_ingestdate", "_source_file", "_row_id",
-    )
-    overwrite_partitions(statuses, record.bronze, bronze_path)
+    with staged(record.parse(bronze, carried), workspace, f"{record.name}-rebuild") as rows:
+        silver_rows = rows.where(F.col(record.key).isNotNull()).select(
+            *record.silver.columns, F.col("_row_id").alias("_bronze_row_id"),
+            F.lit("parse").alias("_origin"),
+        )
+        overwrite_table(silver_rows, record.silver, silver_path)
+        statuses = rows.select(
+            "datasource", "ingesttime", "value", target_status(record.key).alias("status"),
+            "p_ingestdate", "_source_file", "_row_id",
+        )
+        overwrite_partitions(statuses, record.bronze, bronze_path)
     spark.catalog.refreshByPath(bronze_path)
     spark.catalog.refreshByPath(silver_path)
     return read_silver(spark, record, workspace)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.casts import lenient_int
 from siltworks.functions.payloads import parse_activity
 from siltworks.operators.catalog import empty_partitions
-from siltworks.operators.tables import overwrite_partitions, overwrite_table, stage
+from siltworks.operators.tables import overwrite_partitions, overwrite_table, staged
 from siltworks.schemas import USERS, TableSpec
 from siltworks.sources.tables import read_table
 from siltworks.workspace import Workspace
@@ -123,68 +123,72 @@ def deletion_impact(deletions: DataFrame, current: DataFrame, requests: DataFram
 
 def _erase_from(spark: SparkSession, workspace: Workspace, spec: TableSpec, path: str, keep: DataFrame,
                 erased: DataFrame) -> None:
-    part = spec.partition_by
-    touched = erased.select(part).distinct()
-    overwrite_partitions(keep.join(touched, part, "left_semi"), spec, path)
+    """Rewrite the partitions that hold erased rows with the rows of `keep`, and empty those without any."""
+    part = F.col(spec.partition_by)
+    touched = [row[0] for row in erased.select(part).distinct().collect()]
+    if not touched:
+        return
+    here = part.isin([value for value in touched if value is not None])
+    keep = keep.where(here | part.isNull() if None in touched else here)
+    left = {row[0] for row in keep.select(part).distinct().collect()}
+    overwrite_partitions(keep, spec, path)
     # Overwriting by rows leaves a partition alone that no row is left for.
-    left = keep.select(part).distinct().withColumnRenamed(part, "_left")
-    emptied = touched.join(left, touched[part].eqNullSafe(left["_left"]), "left_anti").collect()
+    emptied = [value for value in touched if value not in left]
     if emptied:
-        empty_partitions(spark, workspace, spec, path, [row[0] for row in emptied])
+        empty_partitions(spark, workspace, spec, path, emptied)
     spark.catalog.refreshByPath(path)
 
 
+def _owned_rows(bronze: DataFrame, users: DataFrame, part: str) -> DataFrame:
+    """`_row_id` and partition of the bronze rows that carry a user's device number or id."""
+    keyed = parse_activity(bronze, quarantine=True, keep=("_row_id", part)).select(
+        "_row_id", part, F.col("device_id").alias("_text"), lenient_int(F.col("device_id")).alias("_number"))
+    devices = users.select(F.col("device_id").try_cast("int").alias("_number")).distinct()
+    ids = users.select(F.col("user_id").alias("_text")).distinct()
+    numbered, texts = keyed.where("_number IS NOT NULL"), keyed.where("_text IS NOT NULL")
+    owned = numbered.join(devices, "_number", "left_semi").select("_row_id", part).unionByName(
+        texts.join(ids, "_text", "left_semi").select("_row_id", part))
+    return owned.distinct()
+
+
 def erase_users(spark: SparkSession, workspace: Workspace, deletions: DataFrame,
                 bronze_spec: TableSpec, bronze_path: str, silver_spec: TableSpec,
                 silver_path: str) -> DataFrame:
     """Erase listed users from the dimension, bronze and silver; report rows removed per table.
 
     Bronze readings are erased by device number or user id as in `deletion_impact`;
-    silver rows by device number. Only partitions holding erased rows are rewritten.
+    silver rows by device number. Only partitions holding erased rows are rewritten,
+    and what is staged on the way is emptied again.
     """
     current = read_table(spark, USERS, workspace.users)
     listed = deletions.select("user_id").distinct()
-    gone = stage(current.join(listed, "user_id", "left_semi"), workspace, "erased-users")
-    devices = gone.where(F.col("device_id").isNotNull()).select(
-        F.col("device_id").try_cast("int").alias("_gone_device")).distinct()
-    ids = gone.select(F.col("user_id").alias("_gone_user")).distinct()
-
-    before = {
-        "users": current.count(),
-        "bronze": read_table(spark, bronze_spec, bronze_path).count(),
-        "silver": read_table(spark, silver_spec, silver_path).count(),
-    }
-
-    bronze = read_table(spark, bronze_spec, bronze_path, technical=True)
-    keyed = parse_activity(bronze, quarantine=True, keep=tuple(
-        c for c in bronze.columns if c != "value")).withColumnRenamed("device_id", "_text")
-    keyed = keyed.select(
-        *bronze.columns, "_text", lenient_int(F.col("_text")).alias("_number"))
-    flagged = keyed.join(devices, keyed["_number"] == devices["_gone_device"], "left").join(
-        ids, keyed["_text"] == ids["_gone_user"], "left").withColumn(
-        "_erase", F.col("_gone_device").isNotNull() | F.col("_gone_user").isNotNull())
-    staged = stage(flagged.select(*bronze.columns, "_erase"), workspace, "bronze-erase")
-    _erase_from(spark, workspace, bronze_spec, bronze_path, staged.where(~F.col("_erase")).drop("_erase"),
-                staged.where("_erase"))
-
-    silver = read_table(spark, silver_spec, silver_path, technical=True)
-    silver_flagged = stage(silver.join(devices, silver["device_id"] == devices["_gone_device"], "left")
-                           .withColumn("_erase", F.col("_gone_device").isNotNull())
-                           .drop("_gone_device"), workspace, "silver-erase")
-    _erase_from(spark, workspace, silver_spec, silver_path,
-                silver_flagged.where(~F.col("_erase")).drop("_erase"),
-                silver_flagged.where("_erase"))
-
-    remaining = stage(current.join(listed, "user_id", "left_anti").select(*USERS.columns),
-                      workspace, "users-kept")
-    overwrite_table(remaining, USERS, workspace.users)
-    spark.catalog.refreshByPath(workspace.users)
-
-    after = {
-        "users": read_table(spark, USERS, workspace.users).count(),
-        "bronze": read_table(spark, bronze_spec, bronze_path).count(),
-        "silver": read_table(spark, silver_spec, silver_path).count(),
-    }
+
+    def sizes() -> dict[str, int]:
+        return {
+            "users": read_table(spark, USERS, workspace.users).count(),
+            "bronze": read_table(spark, bronze_spec, bronze_path).count(),
+            "silver": read_table(spark, silver_spec, silver_path).count(),
+        }
+
+    before = sizes()
+    gone = current.join(listed, "user_id", "left_semi").select("user_id", "device_id")
+    with staged(gone, workspace, "erased-users") as gone:
+        bronze = read_table(spark, bronze_spec, bronze_path, technical=True)
+        with staged(_owned_rows(bronze, gone, bronze_spec.partition_by), workspace, "erased-rows") as owned:
+            _erase_from(spark, workspace, bronze_spec, bronze_path,
+                        bronze.join(owned.select("_row_id"), "_row_id", "left_anti"), owned)
+
+        silver = read_table(spark, silver_spec, silver_path, technical=True)
+        devices = gone.select(F.col("device_id").try_cast("int").alias("device_id")).distinct()
+        _erase_from(spark, workspace, silver_spec, silver_path,
+                    silver.join(devices, "device_id", "left_anti"), silver.join(devices, "device_id", "left_semi"))
+
+        remaining = current.join(gone.select("user_id"), "user_id", "left_anti").select(*USERS.columns)
+        with staged(remaining, workspace, "users-kept") as remaining:
+            overwrite_table(remaining, USERS, workspace.users)
+        spark.catalog.refreshByPath(workspace.users)
+
+    after = sizes()
     rows = [(name, before[name], before[name] - after[name], after[name]) for name in before]
     return spark.createDataFrame(
         rows, "table_name STRING, rows_before BIGINT, rows_erased BIGINT, rows_after BIGINT")

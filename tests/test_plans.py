@@ -67,3 +67,35 @@ def test_status_merge_reads_only_the_batch_partitions(spark, capsys):
     plan = plan_of(rewrite, capsys)
     assert "PartitionFilters: [isnotnull(p_ingestdate" in plan and "2024-03-02" in plan
     assert {(r.value, r.status) for r in rewrite.collect()} == {("v2", "loaded")}
+
+
+def test_marking_a_batch_joins_on_row_ids_only(spark, capsys):
+    import datetime as dt
+
+    from siltworks.operators import ACTIVITY, adopt_bronze
+    from siltworks.operators.status import marked_rows
+    from siltworks.plans import refinery as R
+    from siltworks.workspace import Workspace
+
+    ws = Workspace.fresh(spark, "mark-plan")
+    R.ensure_tables(spark, ACTIVITY, ws)
+    rows = spark.createDataFrame(
+        [(None, dt.datetime(2024, 3, 2), "v", "new", dt.date(2024, 3, 2))],
+        "datasource STRING, ingesttime TIMESTAMP, value STRING, status STRING, p_ingestdate DATE")
+    adopt_bronze(spark, rows, ACTIVITY.bronze, R.tables(ACTIVITY, ws)[0])
+    marks = spark.createDataFrame([("a", "loaded")], "_row_id STRING, status STRING")
+    plan = plan_of(marked_rows(spark, ACTIVITY.bronze, R.tables(ACTIVITY, ws)[0], marks, [dt.date(2024, 3, 2)]), capsys)
+    assert "PartitionFilters: [isnotnull(p_ingestdate" in plan
+    keys = [line for line in plan.splitlines() if "keys [" in line]
+    assert keys and all("_row_id" in line and "value" not in line for line in keys)
+
+
+def test_only_rows_without_a_key_are_looked_up(spark, capsys):
+    from siltworks.plans.refinery import resolve_activity_keys
+
+    bronze = spark.createDataFrame([('{"device_id":"7"}', "a"), ('{"device_id":"u1"}', "b")], "value STRING, _row_id STRING")
+    people = spark.createDataFrame([("u1", 9)], "user_id STRING, device_id BIGINT")
+    resolved = resolve_activity_keys(bronze, people, ("_row_id",))
+    tree = plan_of(resolved, capsys).split("\n\n")[0]
+    assert "Union" in tree and tree.count("Join") == 1
+    assert {(r._row_id, r.device_id, r._origin) for r in resolved.collect()} == {("a", 7, "parse"), ("b", 9, "repair")}
