@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.llm.components import components
-from siltworks.llm.words import slices, split_words
+from siltworks.llm.words import bare_word, slices, split_at_spaces
 from siltworks.workspace import Workspace
 
 SHINGLE = 5
@@ -44,8 +44,8 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of a batch, and where each text starts."""
-    words = split_words(texts)
-    bare = np.array([word.strip() for word in words.distinct.to_pylist()] or [b""], object)
+    words = split_at_spaces(texts)
+    bare = np.array([bare_word(word) for word in words.distinct.to_pylist()] or [b""], object)
     hashes = np.append(pd.util.hash_array(bare, categorize=False), np.uint64(0)).astype(np.uint64)
     empty = np.append(bare == b"", True)
     kept = ~empty[words.codes]

@@ -17,6 +17,16 @@ def test_copies_share_a_class(spark, docs, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs, Workspace.fresh(spark, "test-none")).count() == 0
 
 
+@pytest.mark.parametrize("first, gap", [("가", " "), ("क", " "), ("가", "\u3000"), ("一", "")])
+def test_near_copies_are_found_in_any_script(spark, first, gap):
+    # Made-up words: Korean, Hindi, Korean between wide blanks, and Chinese without any.
+    words = [chr(ord(first) + i % 20) + chr(ord(first) + i // 20) if gap else chr(ord(first) + i) for i in range(400)]
+    changed = [word * 2 if i in (100, 300) else word for i, word in enumerate(words)]
+    texts = spark.createDataFrame([(1, gap.join(words)), (2, gap.join(changed)), (3, gap.join(words[::-1]))], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(texts, Workspace.fresh(spark, "test-scripts"))
+    assert {row.doc_id: row.class_id for row in found.collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_a_chain_is_one_component(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(101, 100), (7, 7)], "a long, b long")
     roots = components(links, Workspace.fresh(spark, "test-links").path("links"))
