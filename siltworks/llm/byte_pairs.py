@@ -61,10 +61,14 @@ def _split(texts: pa.Array, shards: int) -> tuple[Words, np.ndarray]:
 
 
 def _block_key(words: Words) -> int:
-    """A key that two reads of the same texts agree on."""
+    """A key that two reads of the same texts agree on, and no two blocks of other words or order."""
     digest = hashlib.blake2b(words.codes.tobytes(), digest_size=8)
     digest.update(words.starts.tobytes())
-    digest.update(pack(words.distinct.slice(0, 1000)))
+    distinct = words.distinct.cast(pa.large_binary())
+    bounds = np.frombuffer(distinct.buffers()[1], np.int64)[distinct.offset : distinct.offset + len(distinct) + 1]
+    digest.update(np.diff(bounds).tobytes())
+    if len(distinct):
+        digest.update(memoryview(distinct.buffers()[2])[bounds[0] : bounds[-1]])
     return int.from_bytes(digest.digest(), "little", signed=True)
 
 

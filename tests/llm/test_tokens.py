@@ -22,6 +22,14 @@ def test_ids_equal_those_of_whole_texts_and_decode_again(docs, expected):
     assert len(rows) == len(expected) and found == expected
 
 
+def test_long_near_copies_keep_their_own_words(spark):
+    same = " ".join(f"w{i}" for i in range(6000))
+    texts = {i: f"{same} {1000 + i}" for i in range(40)}
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(list(texts.items()), 40), "doc_id long, text string")
+    rows = byte_pairs.decode(byte_pairs.encode(docs)).collect()
+    assert {row.doc_id: row.decoded.decode() for row in rows} == texts
+
+
 def test_no_documents_give_no_ids(no_docs):
     assert byte_pairs.encode(no_docs).count() == 0
 
