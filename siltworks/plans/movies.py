@@ -17,10 +17,12 @@ from siltworks.operators.catalog import register_table, use_database
 from siltworks.operators.movies import (
     derive_genres,
     export_lines,
+    export_missing_lines,
     genre_bridge,
     land_documents,
     languages,
     read_landing,
+    unlanded_documents,
 )
 from siltworks.operators.records import MOVIES
 from siltworks.operators.tables import overwrite_table
@@ -50,13 +52,17 @@ def movie_run(spark: SparkSession, workspace: Workspace, documents: DataFrame,
 
     Lands the documents, exports them as JSON lines to the raw folder, ingests the
     raw text into bronze, loads silver and marks every bronze row, then writes and
-    registers the genre, bridge and language relations. A second run continues from the
-    landing table and the exported lines of the first, and ingests no raw file again.
+    registers the genre, bridge and language relations. A later run lands the documents
+    of new files only, exports what is not in the raw folder yet, and ingests no raw file again.
     """
-    if not _is_stored(spark, workspace.landing, "parquet"):
-        land_documents(documents, workspace.landing)
+    if _is_stored(spark, workspace.landing, "parquet"):
+        land_documents(unlanded_documents(documents, workspace.landing), workspace.landing, "append")
+    else:
+        land_documents(documents, workspace.landing, "append")
     landing = read_landing(spark, workspace.landing)
-    if not _is_stored(spark, workspace.raw, "text"):
+    if _is_stored(spark, workspace.raw, "text"):
+        export_missing_lines(landing, workspace.raw)
+    else:
         export_lines(landing, workspace.raw)
     raw = R.unseen_files(spark, MOVIES, workspace, read_raw_lines(spark, workspace.raw))
     R.raw_to_bronze(spark, MOVIES, workspace, raw, ingest_time, datasource)

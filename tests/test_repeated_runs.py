@@ -3,7 +3,7 @@
 import json
 
 from siltworks.functions.payloads import parse_activity, parse_movies
-from siltworks.operators import ACTIVITY
+from siltworks.operators import ACTIVITY, MOVIES
 from siltworks.plans import movies, refinery, users
 from siltworks.workspace import Workspace
 
@@ -33,6 +33,16 @@ def test_movie_run_can_be_repeated(spark):
     assert [movies.movie_run(spark, workspace, documents).count() for _ in range(2)] == [1, 1]
 
 
+def test_a_later_movie_run_takes_new_documents(spark):
+    workspace = Workspace.fresh(spark, "test-new-movies")
+    # Made up for the test.
+    rows = [(f"movie_{i}.json", json.dumps({"movie": [{"Id": i, "Title": "Made up", "CreatedDate": "2021-04-03T10:00:00"}]})) for i in (1, 2)]
+    for n in (1, 2, 2):
+        documents = spark.createDataFrame(rows[:n], "file_path string, content string")
+        assert movies.movie_run(spark, workspace, documents).count() == n
+        assert refinery.read_bronze(spark, MOVIES, workspace).count() == n
+
+
 def test_keys_keep_their_digits_and_need_one_object(spark):
     lines = ['{"Id":12345678.5,"device_id":12345678.5}', '{"Id":7,"device_id":7} junk', '{"Id":7,"device_id":7}{"Id":8}', '{"Id":".","device_id":"."}']
     df = spark.createDataFrame([(line,) for line in lines], "value string")
