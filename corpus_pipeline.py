@@ -34,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, input_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Documents chosen to the target weights of domains, languages and sources, none twice."""
-    return mixing.mix(docs, mix_levels(), MIX_WEIGHTS, share=0.8).select(*docs.columns)
+    """All documents, those of small sources up to three times to near the target weights."""
+    return mixing.mix(docs, mix_levels(), MIX_WEIGHTS, share=None, max_epochs=3).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

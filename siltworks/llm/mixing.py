@@ -58,11 +58,26 @@ def budgets(available: Mapping[Path, float], weights: Mapping[Path, float], tota
     return found
 
 
+def whole_budget(available: Mapping[Path, float], weights: Mapping[Path, float], max_epochs: int) -> float:
+    """The least total that gives every leaf at least one whole pass, but for those of weight 0."""
+    low, high = sum(available.values()), max_epochs * sum(available.values())
+    most = budgets(available, weights, high, max_epochs)
+    needed = {path: tokens for path, tokens in available.items() if most[path] + 1e-3 >= tokens}
+    for _ in range(50):
+        middle = (low + high) / 2
+        given = budgets(available, weights, middle, max_epochs)
+        if all(given[path] + 1e-3 >= tokens for path, tokens in needed.items()):
+            high = middle
+        else:
+            low = middle
+    return high
+
+
 def mix(
     docs: DataFrame,
     levels: Mapping[str, Column],
     weights: Mapping[Path, float],
-    share: float = 1.0,
+    share: float | None = 1.0,
     max_epochs: int = 1,
     seed: int = 1,
     id_col: str = "doc_id",
@@ -72,7 +87,7 @@ def mix(
 
     `levels` names the levels of the tree from the top, each with its value for a document;
     NULL is a value, written as an empty name. The budget is `share` of all tokens, at most
-    `max_epochs` passes over a leaf. `tokens` counts a document's tokens, by default a fourth
+    `max_epochs` passes over a leaf; with None it is the least that leaves no document out. `tokens` counts a document's tokens, by default a fourth
     of the text's bytes. Rows that share an id stay or go together. The leaves, one for each
     source, pass through Spark's driver. A column `epoch` of the input is replaced.
     """
@@ -81,7 +96,8 @@ def mix(
     leaf = F.array(*[F.coalesce(value.cast("string"), F.lit("")) for value in levels.values()])
     sizes = docs.groupBy(leaf.alias("leaf")).agg(F.sum(tokens).alias("tokens"), F.count("*").alias("n")).collect()
     held = {tuple(row["leaf"]): row["tokens"] for row in sizes}
-    given = budgets(held, weights, share * sum(held.values()), max_epochs)
+    total = whole_budget(held, weights, max_epochs) if share is None else share * sum(held.values())
+    given = budgets(held, weights, total, max_epochs)
     plan = []
     for row in sizes:
         path = tuple(row["leaf"])

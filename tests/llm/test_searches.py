@@ -51,6 +51,13 @@ def test_shortages_go_to_siblings_first():
     assert mixing.budgets(held, {}, 100, 1) == pytest.approx({("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50})
 
 
+def test_every_document_stays_in_a_whole_mix(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "'abcd' AS text", "IF(id < 3000, 'big', 'small') AS source")
+    mixed = mixing.mix(docs, {"source": F.col("source")}, {("big",): 2.0}, share=None, max_epochs=3)
+    assert dict(mixed.groupBy("source").count().collect()) == {"big": 3000, "small": 1500}
+    assert mixed.select("doc_id").distinct().count() == 4000
+
+
 def test_mix_keeps_to_the_budget(spark, no_docs):
     docs = spark.range(4000).selectExpr("id AS doc_id", "'abcd' AS text", "IF(id < 3000, 'big', 'small') AS source")
     mixed = mixing.mix(docs, {"source": F.col("source")}, {}, share=0.5, max_epochs=1)
