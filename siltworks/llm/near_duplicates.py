@@ -240,6 +240,19 @@ def near_duplicate_classes(
 
 
 def keep_one_of_each(docs: DataFrame, workspace: Workspace, similarity: float = SIMILARITY, id_col: str = "doc_id") -> DataFrame:
-    """The documents without near duplicates of a document with a smaller id; columns as they are."""
-    surplus = near_duplicate_classes(docs, workspace, similarity, id_col).where(F.col(id_col) != F.col("class_id"))
-    return docs.join(surplus.select(id_col).distinct(), id_col, "left_anti").select(*docs.columns)
+    """One row of each class of near duplicates, the one with the smallest id; columns as they are.
+
+    Rows are told apart by themselves, not by id: one without an id stays only if its whole
+    class has none, and an id that holds several texts keeps those that are no copies. Of
+    texts without words, only repeats under the same id go.
+    """
+    path = workspace.staging("rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
+    classes = near_duplicate_classes(stored, workspace, similarity, "_row")
+    rows = stored.select("_row", F.col(id_col).alias("id"), F.sha2(F.col("text").cast("string"), 256).alias("digest"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "_row", "digest")).alias("first")
+    kept = rows.join(classes, "_row").groupBy("class_id").agg(first).select("first.*")
+    kept = kept.groupBy("id", "digest").agg(F.min("_row").alias("_row"))
+    surplus = rows.select("_row").join(kept, "_row", "left_anti")
+    return stored.join(surplus, "_row", "left_anti").select(*docs.columns)

@@ -27,6 +27,14 @@ def test_near_copies_are_found_in_any_script(spark, first, gap):
     assert {row.doc_id: row.class_id for row in found.collect()} == {1: 1, 2: 1, 3: 3}
 
 
+def test_one_row_of_each_class_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (None, three), (4, None), (4, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(docs, Workspace.fresh(spark, "test-keep")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (None, three), (4, None), (5, None)], key=str)
+
+
 def test_a_chain_is_one_component(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(101, 100), (7, 7)], "a long, b long")
     roots = components(links, Workspace.fresh(spark, "test-links").path("links"))
