@@ -2,8 +2,8 @@
 
 Every URL that a rule decides is a labelled example. The paths of each host form a tree.
 Going down it, segments that vary (numbers, or values too rare below their parent) become
-the wildcard `*`, sibling branches of like shape and like share of blocked examples are
-merged, and a template is blocked if its smoothed share of blocked examples is too high.
+the wildcard `*`, sibling branches of like shape are merged unless their examples show that
+they differ, and a template is blocked if its smoothed share of blocked examples is too high.
 Only SQL expressions, grouped counts and joins are used.
 """
 
@@ -90,16 +90,22 @@ def templates(urls: DataFrame) -> DataFrame:
         # The counts are used several times in the next round.
         tree = tree.checkpoint()
     counts = lambda frame, *keys: frame.groupBy(*keys).agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-    # Branches of one host are alike if they differ only in names and agree in their share of blocked examples.
+    # Branches of one host are alike if they differ only in names and their examples agree with those of all such
+    # branches within two standard deviations. So one with few or no examples takes over what the others show.
     branches = counts(tree, "host", "template").select(
         "host",
         "template",
         "labelled",
         "blocked",
         F.regexp_replace("template", "[^/]+", "*").alias("form"),
-        F.round(_purity("blocked", "labelled") * 4).alias("level"),
     )
-    merged = counts(branches, "host", "form", "level").withColumn("blocked_share", _purity("blocked", "labelled"))
+    forms = counts(branches, "host", "form").select("host", "form", _purity("blocked", "labelled").alias("usual"))
+    excess = F.col("blocked") - F.col("labelled") * F.col("usual")
+    spread = F.sqrt(F.col("labelled") * F.col("usual") * (1 - F.col("usual")))
+    branches = branches.join(forms, ["host", "form"]).withColumn("level", F.when(F.abs(excess) > 2 * spread, F.signum(excess)).otherwise(0.0))
+    merged = counts(branches, "host", "form", "level", "usual").withColumn(
+        "blocked_share", (F.col("blocked") + F.col("usual") * PRIOR_WEIGHT) / (F.col("labelled") + PRIOR_WEIGHT)
+    )
     shares = branches.select("host", "template", "form", "level").join(
         merged.select("host", "form", "level", "blocked_share"), ["host", "form", "level"]
     )

@@ -53,6 +53,16 @@ def test_urls_follow_the_longest_rule(spark):
     assert {row.host for row in rows} == {"a.example.com", "www.example.com", "x.net", "x.org", "", "a.com"}
 
 
+def test_branches_without_examples_follow_their_siblings(spark):
+    # Made-up hosts: all examples of a.net are blocked; those of b.net differ by branch, so /en/ stays open.
+    urls = [(f"http://{host}.net/{lang}/{i}",) for host in "ab" for lang in ("fr", "es", "de", "en") for i in range(20)]
+    rules = [("block", "a.net/fr/"), ("block", "a.net/es/"), ("block", "b.net/fr/"), ("allow", "b.net/es/"), ("allow", "b.net/de/")]
+    rows = url_filter.judge_urls(spark.createDataFrame(urls, "url string"), rules).where("rule IS NULL").collect()
+    assert {(row.host, row.path.split("/")[1], row.verdict) for row in rows} == {
+        ("a.net", "de", "block"), ("a.net", "en", "block"), ("b.net", "en", "allow")
+    }
+
+
 def test_article_text_without_furniture(spark):
     page = (
         '<body><nav><a href="/">Home</a></nav><article><h1>Title</h1><p>One &amp; two,\n  three.<p>Four, five.</article>'
