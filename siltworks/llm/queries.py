@@ -6,7 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.jobs.inputs import load
-from siltworks.llm import byte_pairs, line_quality, mixing, near_duplicates, page_text, token_files, toxicity, url_filter, vector_search
+from siltworks.llm import (
+    byte_pairs,
+    lexical_search,
+    line_quality,
+    mixing,
+    near_duplicates,
+    packing,
+    page_text,
+    token_files,
+    toxicity,
+    url_filter,
+    vector_codes,
+    vector_search,
+)
 from siltworks.workspace import Workspace
 
 
@@ -44,13 +57,36 @@ def judge_page_urls(spark: SparkSession, input_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "template")
 
 
+def _in_steps(vectors: DataFrame, steps: int) -> DataFrame:
+    """The usable vectors with each component as a whole number of `steps` to one."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return vectors.where(finite).withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * steps)))
+
+
 def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others, on a scale of 256 steps."""
-    vectors = load(spark, input_dir, "embeddings")
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    vectors = vectors.where(finite).select("vec_id", steps.alias("embedding"))
-    return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0)
+    return vector_search.top_k(_in_steps(load(spark, input_dir, "embeddings"), 256), F.col("vec_id") % 50 == 0)
+
+
+def compress_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A code of four bytes for every vector, with its error and that of all vectors of its label."""
+    vectors = _in_steps(load(spark, input_dir, "embeddings"), 1024)
+    codes = vector_codes.compress(vectors, Workspace.fresh(spark, "vector-codes"), keep=("label",))
+    rows = vector_codes.add_group_error(codes.rows, "label", "label_error")
+    return rows.select("vec_id", "code", "error", "label_error", F.lit(codes.digest()).alias("codebooks_sha256"))
+
+
+def search_benchmark_terms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return lexical_search.top_k(load(spark, input_dir, "documents"), load(spark, input_dir, "benchmark"))
+
+
+def pack_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The place of every document in training sequences of 1024 tokens."""
+    workspace = Workspace.fresh(spark, "packing")
+    pieces = packing.pack(load(spark, input_dir, "documents"), workspace, capacity=1024, end_id=2)
+    ids = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", ids, "sequence_id", "offset")
 
 
 def score_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
