@@ -105,7 +105,8 @@ def tokenise_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path:
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text, append `end_id`, and cut what is longer than `capacity` tokens into pieces.
 
-    `task` and `nth` number the pieces of each length: `nth` counts those of one task.
+    `task` and `nth` number the pieces of each length: `nth` counts those of one task. The packed
+    ids take two bytes each if the vocabulary allows, else four.
     """
     with open(tokenizer_path or default_tokenizer_path(), encoding="utf-8") as definition:
         definition = docs.sparkSession.sparkContext.broadcast(definition.read())
@@ -118,7 +119,7 @@ def tokenise_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path:
         for batch in (part for batch in batches for part in slices(batch, "text")):
             owner, piece, start, length, nth, data = [], [], [], [], [], []
             for row, ids in enumerate(encoder(batch["text"])):
-                ids = np.append(ids, encoder.width.type(end_id)).astype("<u4")
+                ids = np.append(ids, encoder.width.type(end_id))
                 bounds = cut(len(ids), capacity).tolist()
                 for number, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                     owner.append(row)
@@ -173,6 +174,8 @@ def pack(docs: DataFrame, workspace: Workspace, capacity: int, end_id: int, toke
             length, number = batch["length"].to_numpy(), batch["number"].to_numpy()
             at = np.searchsorted(keys, length * widest + number, side="right") - 1
             found = table[at]
+            ids = [np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4") for ids, n in zip(batch["token_ids"].to_pylist(), length)]
+            batch = batch.set_column(batch.schema.names.index("token_ids"), "token_ids", pa.array(map(bytes, ids), pa.binary()))
             batch = batch.append_column("sequence_id", pa.array(found[:, 3] + number - found[:, 1]))
             yield batch.append_column("offset", pa.array(found[:, 4]))
 
