@@ -23,6 +23,8 @@ LENGTHS = (3, 4, 5, 6)
 SCALE = 100.0
 #: N-grams that get a vector, and how strongly vectors are pulled to zero.
 FEATURES, DECAY = 1000, 1e-4
+#: Words whose n-grams are scored at once. A word has some 20 of them, so this bounds a task's memory.
+WORDS_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
@@ -126,12 +128,17 @@ def train(texts: list[str], toxic: list[int], dims: int = 4, steps: int = 300, r
     return Model(log_odds, float(bias[1] - bias[0]))
 
 
+def _word_odds(model: Model, words: pa.Array) -> np.ndarray:
+    """The mean log-odds of each word's n-grams."""
+    gram, owner = _ngrams(words)
+    return np.bincount(owner, model.odds[gram], len(words)) / np.maximum(1, np.bincount(owner, minlength=len(words)))
+
+
 def score_texts(model: Model, texts: pa.Array) -> np.ndarray:
     """The probability that each text of a batch is toxic."""
     words = split_words(texts)
-    gram, owner = _ngrams(words.distinct)
-    count = np.bincount(owner, minlength=len(words.distinct))
-    by_word = np.bincount(owner, model.odds[gram], len(words.distinct)) / np.maximum(1, count)
+    starts = range(0, len(words.distinct), WORDS_AT_ONCE)
+    by_word = np.concatenate([_word_odds(model, words.distinct.slice(start, WORDS_AT_ONCE)) for start in starts] or [np.zeros(0)])
     sums = np.append(0, np.cumsum(by_word[words.codes]))[words.starts]
     means = np.diff(sums) / np.maximum(1, np.diff(words.starts))
     return 1 / (1 + np.exp(-np.clip(means * SCALE + model.bias, -50, 50)))
