@@ -156,8 +156,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_texts: int = 1500) -> Model:
     chosen = F.lit(False)
     for toxic, count in counts.items():
         chosen |= (F.col("toxic") == toxic) & (F.pmod(F.xxhash64("doc_id"), F.lit(limit)) <= int(limit * min(1, max_texts / count)))
-    sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(labels.where(chosen), "doc_id")
-    rows = sample.where("text IS NOT NULL").sort("doc_id").toPandas()
+    # `max_texts` bounds the chosen labels, so they go to the texts and not the texts to them.
+    sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(labels.where(chosen)), "doc_id")
+    rows = sample.where("text IS NOT NULL").toPandas().sort_values(["doc_id", "toxic", "text"])
     return train(rows["text"].tolist(), rows["toxic"].astype(int).tolist())
 
 
