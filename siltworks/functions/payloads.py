@@ -6,7 +6,7 @@ unknown keys are ignored. A field whose JSON value has the wrong type is NULL wh
 the other fields survive (Spark's permissive `from_json`).
 
 Each parse is a chain of projections: the struct is built once in one projection
-and its fields are read in the next. Two short scans before it see to it that the text
+and its fields are read in the next. Three short scans before it see to it that the text
 is one object and nothing else.
 """
 
@@ -23,8 +23,11 @@ _PARSED = "_payload"
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object, with nothing before or after it."""
+    # Counting stops at the first bracket that closes the array, so text after a bracket of
+    # the payload's own would go unseen. One more element is counted only without such a bracket.
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.json_object_keys(text).isNotNull() & alone
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.json_object_keys(text).isNotNull() & alone & followed
 
 
 def parse_object(text: Column, ddl: str) -> Column:

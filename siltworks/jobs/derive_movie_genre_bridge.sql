@@ -2,7 +2,7 @@
 WITH elements AS (
   SELECT unnest(json_extract(content, '$.movie[*]')) AS m
   FROM movie_files
-  WHERE contains(regexp_extract(file_path, '[^/]*$'), 'movie_') AND json_valid(content)
+  WHERE contains(file_path, 'movie_') AND json_valid(content)
 ),
 genre_rows AS (
   SELECT DISTINCT m::VARCHAR AS movie_text, CASE WHEN json_type(m->'$.Id') IN ('BIGINT', 'UBIGINT') THEN (m->'$.Id')::VARCHAR::BIGINT END AS movie_id,

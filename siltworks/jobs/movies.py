@@ -41,7 +41,7 @@ def parsed_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _elements(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The movie elements of the source documents whose file name contains 'movie_'."""
+    """The movie elements of the source documents whose path contains 'movie_'."""
     return movie_elements(documents_from_table(load(spark, input_dir, "movie_files")))
 
 

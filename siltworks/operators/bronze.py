@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,12 @@ def as_utc(instant: datetime | None) -> datetime:
 
 
 def add_ingest_metadata(raw: DataFrame, ingest_time: datetime | None = None,
-                        datasource: str | None = None) -> DataFrame:
+                        datasource: str | None = None, batch: str | None = None) -> DataFrame:
     """Bronze rows for raw lines: `datasource`, `ingesttime`, `value`, `status`='new', `p_ingestdate`.
 
     One instant stamps the whole run and `p_ingestdate` is its UTC date. Each row
-    also gets its raw `_source_file` (when the input has one) and a unique `_row_id`,
-    assigned once when the row is written.
+    also gets its raw `_source_file` (when the input has one), a unique `_row_id`,
+    assigned once when the row is written, and the name of its `_batch` (default: a new one).
     """
     when = as_utc(ingest_time)
     source = F.col("_source_file") if "_source_file" in raw.columns else F.lit(None).cast("string")
@@ -38,18 +39,20 @@ def add_ingest_metadata(raw: DataFrame, ingest_time: datetime | None = None,
         F.lit(when.date()).alias("p_ingestdate"),
         source.alias("_source_file"),
         F.expr("uuid()").alias("_row_id"),
+        F.lit(batch or uuid.uuid4().hex[:12]).alias("_batch"),
     )
 
 
 def ingest_lines(spark: SparkSession, raw: DataFrame, spec: TableSpec, path: str,
-                 ingest_time: datetime | None = None, datasource: str | None = None) -> None:
+                 ingest_time: datetime | None = None, datasource: str | None = None,
+                 batch: str | None = None) -> None:
     """Append raw lines (`value`, optional `_source_file`) to bronze with status 'new'.
 
     Nothing is parsed, trimmed or deduplicated. All rows of a run share one
-    `p_ingestdate`, so each task writes a single file and no shuffle is needed.
+    `p_ingestdate` and `_batch`, so each task writes a single file and no shuffle is needed.
     """
     create_table(spark, spec, path)
-    append_checked(add_ingest_metadata(raw, ingest_time, datasource), spec, path, rebalance=False)
+    append_checked(add_ingest_metadata(raw, ingest_time, datasource, batch), spec, path, rebalance=False)
 
 
 def adopt_bronze(spark: SparkSession, rows: DataFrame, spec: TableSpec, path: str) -> None:
@@ -63,5 +66,6 @@ def adopt_bronze(spark: SparkSession, rows: DataFrame, spec: TableSpec, path: st
         *spec.columns,
         F.lit(None).cast("string").alias("_source_file"),
         F.expr("uuid()").alias("_row_id"),
+        F.lit("adopted").alias("_batch"),
     )
     append_checked(adopted, spec, path)

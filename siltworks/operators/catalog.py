@@ -29,13 +29,15 @@ def register_table(spark: SparkSession, database: str, spec: TableSpec, path: st
     """Register `path` under a table name, replacing an earlier registration.
 
     Dropping the old name keeps its files (the table is external). Partitions already
-    on disk are made visible, so the table reads all stored rows at once.
+    on disk are made visible, so the table reads all stored rows at once. Every partition
+    column must be declared, so the technical one is the last column of the named table.
     """
     qualified = f"{_quote(database)}.{_quote(name or spec.name)}"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    partitioned = f" PARTITIONED BY ({_quote(spec.partition_by)})" if spec.partition_by else ""
+    partitioned = f" PARTITIONED BY ({', '.join(map(_quote, spec.partition_columns))})" if spec.partition_by else ""
+    ddl = f"{spec.ddl}, {_quote(spec.batch_by)} STRING" if spec.batch_by else spec.ddl
     spark.sql(
-        f"CREATE TABLE {qualified} ({spec.ddl}) USING PARQUET{partitioned} "
+        f"CREATE TABLE {qualified} ({ddl}) USING PARQUET{partitioned} "
         f"LOCATION {_literal(path)}"
     )
     if spec.partition_by:
@@ -50,19 +52,18 @@ def create_table_as_select(spark: SparkSession, database: str, spec: TableSpec,
     return register_table(spark, database, spec, path)
 
 
-def empty_partitions(spark: SparkSession, workspace: Workspace, spec: TableSpec, path: str, values: list) -> None:
-    """Remove all rows of some partitions of a stored table, given by their partition values."""
+def empty_partitions(spark: SparkSession, workspace: Workspace, spec: TableSpec, path: str,
+                     values: list[tuple]) -> None:
+    """Remove all rows of some partitions of a stored table, given by the values of their partition columns."""
     previous = spark.catalog.currentDatabase()
     try:
         use_database(spark, workspace.database, workspace.catalog)
         table = register_table(spark, workspace.database, spec, path, f"{spec.name}_emptied")
         columns = ", ".join("NULL" for name in spec.columns if name != spec.partition_by)
-        for value in values:
-            literal = "NULL" if value is None else _literal(str(value))
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION ({_quote(spec.partition_by)} = {literal}) "
-                f"SELECT {columns} WHERE false"
-            )
+        for partition in values:
+            literals = ["NULL" if value is None else _literal(str(value)) for value in partition]
+            where = ", ".join(f"{_quote(name)} = {value}" for name, value in zip(spec.partition_columns, literals))
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({where}) SELECT {columns} WHERE false")
         spark.sql(f"DROP TABLE {table}")
     finally:
         spark.catalog.setCurrentDatabase(previous)

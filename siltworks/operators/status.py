@@ -54,19 +54,24 @@ def merge_status(
     spark.catalog.refreshByPath(path)
 
 
-def mark_rows(spark: SparkSession, spec: TableSpec, path: str, marks: DataFrame, partitions: list) -> None:
+def mark_rows(spark: SparkSession, spec: TableSpec, path: str, marks: DataFrame, partitions: list,
+              batches: list | None = None) -> None:
     """Set `status` on the stored rows that `marks` names by `_row_id`, each id once.
 
-    `partitions` lists the partition values that hold those rows; only they are rewritten.
+    `partitions` lists the partition values that hold those rows, and `batches` the batches
+    in them (default: all); only these are rewritten.
     Row ids are unique, so no key of the join is hot, however often a payload repeats.
     """
-    overwrite_partitions(marked_rows(spark, spec, path, marks, partitions), spec, path)
+    overwrite_partitions(marked_rows(spark, spec, path, marks, partitions, batches), spec, path)
     spark.catalog.refreshByPath(path)
 
 
-def marked_rows(spark: SparkSession, spec: TableSpec, path: str, marks: DataFrame, partitions: list) -> DataFrame:
-    """Every row of the given partitions, with its new status if `marks` has one."""
+def marked_rows(spark: SparkSession, spec: TableSpec, path: str, marks: DataFrame, partitions: list,
+                batches: list | None = None) -> DataFrame:
+    """Every row of the given partitions (and batches), with its new status if `marks` has one."""
     stored = read_table(spark, spec, path, technical=True).where(F.col(spec.partition_by).isin(list(partitions)))
+    if batches is not None:
+        stored = stored.where(F.col(spec.batch_by).isin(list(batches)))
     marks = marks.select("_row_id", F.col("status").alias("_target_status"))
     return stored.join(marks, "_row_id", "left").withColumn(
         "status", F.coalesce("_target_status", "status")
@@ -85,8 +90,8 @@ def status_rewrite(spark: SparkSession, spec: TableSpec, path: str, pairs: DataF
     if partitions is not None:
         bronze = bronze.where(F.col(part).isin(list(partitions)))
     candidates = bronze if from_status is None else bronze.where(F.col("status") == from_status)
-    touched = candidates.join(pairs, "value", "left_semi").select(part).distinct()
-    rows = bronze.join(touched, part, "left_semi")
+    touched = candidates.join(pairs, "value", "left_semi").select(*spec.partition_columns).distinct()
+    rows = bronze.join(touched, spec.partition_columns, "left_semi")
     targets = pairs.withColumnRenamed("status", "_target_status")
     eligible = F.col("_target_status").isNotNull()
     if from_status is not None:

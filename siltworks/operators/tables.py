@@ -53,10 +53,10 @@ def _write(df: DataFrame, spec: TableSpec, path: str, mode: str, dynamic: bool =
            rebalance: bool = True) -> None:
     if spec.partition_by and rebalance:
         # Group each partition value into few files; AQE splits values that are too big.
-        df = df.hint("rebalance", spec.partition_by)
+        df = df.hint("rebalance", *spec.partition_columns)
     writer = df.write.mode(mode).format("parquet")
     if spec.partition_by:
-        writer = writer.partitionBy(spec.partition_by)
+        writer = writer.partitionBy(*spec.partition_columns)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
@@ -100,6 +100,15 @@ def overwrite_partitions(rows: DataFrame, spec: TableSpec, path: str) -> None:
     _write(_stored_columns(rows, spec), spec, path, "overwrite", dynamic=True)
 
 
+def data_files(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """The data files of a stored table: its partition columns, `path` and `length` in bytes. None is opened."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    types = {field.name: field.dataType for field in spec.stored_schema.fields}
+    columns = [F.col(name).cast(types[name]).alias(name) if name in files.columns else F.lit(None).cast(types[name]).alias(name)
+               for name in spec.partition_columns]
+    return files.select(*columns, "path", "length")
+
+
 def stage(df: DataFrame, workspace: Workspace, label: str) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 

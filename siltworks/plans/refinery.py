@@ -3,12 +3,13 @@
 Every step that moves rows between tables follows the same safe order:
 
 1. stage the batch once in the shared folder (parsed, with each bronze row's id),
-2. append to silver only the rows whose bronze row id is not there yet,
+2. append its rows to silver,
 3. set the bronze statuses.
 
-A run that stops after step 2 leaves its bronze rows in their old status; the
-rerun stages them again, finds their silver rows already present and only
-completes step 3. Nothing is loaded twice.
+A run that stops after step 2 leaves its bronze rows in their old status and a marker
+that it has not finished. Only the run after such a marker reads silver: it stages the
+rows again, leaves out those that are there already and completes step 3. Nothing is
+loaded twice.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from siltworks.functions.casts import lenient_int
 from siltworks.functions.payloads import parse_activity
 from siltworks.operators.bronze import ingest_lines
 from siltworks.operators.catalog import register_table, use_database
+from siltworks.operators.loads import Load, begin_load, finish_load
 from siltworks.operators.records import ACTIVITY, RecordSpec, target_status
 from siltworks.operators.repair import (
     assert_unique_users,
@@ -34,16 +36,20 @@ from siltworks.operators.status import mark_rows
 from siltworks.operators.tables import (
     append_checked,
     create_table,
+    data_files,
     overwrite_partitions,
     overwrite_table,
     stage,
     staged,
 )
-from siltworks.schemas import USERS
+from siltworks.schemas import USERS, TableSpec
 from siltworks.sources.tables import read_table
 from siltworks.workspace import Workspace
 
 
+INGESTED_FILES = TableSpec("ingested_files", "_source_file STRING, _batch STRING")
+
+
 def tables(record: RecordSpec, workspace: Workspace) -> tuple[str, str]:
     """Bronze and silver paths of a record type inside a workspace."""
     return workspace.path(record.name, "bronze"), workspace.path(record.name, "silver")
@@ -74,30 +80,60 @@ def raw_to_bronze(spark: SparkSession, record: RecordSpec, workspace: Workspace,
     ingest_lines(spark, raw, record.bronze, tables(record, workspace)[0], ingest_time, datasource)
 
 
+def _new_names(spark: SparkSession, record: RecordSpec, workspace: Workspace) -> DataFrame | None:
+    """Raw files of the bronze batches that the table of ingested files does not cover yet."""
+    bronze, names = tables(record, workspace)[0], workspace.path(record.name, "ingested_files")
+    create_table(spark, INGESTED_FILES, names)
+    spark.catalog.refreshByPath(names)
+    # Listing the data files tells the batches without opening one.
+    stored = data_files(spark, record.bronze, bronze).select(record.bronze.batch_by).distinct()
+    covered = spark.read.schema(INGESTED_FILES.ddl).parquet(names).select(record.bronze.batch_by).distinct()
+    batches = [row[0] for row in stored.join(covered, record.bronze.batch_by, "left_anti").collect()]
+    if not batches:
+        return None
+    rows = read_bronze(spark, record, workspace, technical=True).where(F.col(record.bronze.batch_by).isin(batches))
+    return rows.select(*INGESTED_FILES.columns).distinct()
+
+
 def unseen_files(spark: SparkSession, record: RecordSpec, workspace: Workspace, raw: DataFrame) -> DataFrame:
     """The raw lines of files (`_source_file`) that no earlier run has brought to bronze.
 
-    Lines that name no file are always new.
+    Lines that name no file are always new. The names of ingested files are kept in a small
+    table, which is first brought up to date from the bronze batches that came since.
     """
     if "_source_file" not in raw.columns:
         return raw
     ensure_tables(spark, record, workspace)
-    seen = read_bronze(spark, record, workspace, technical=True).select("_source_file").distinct()
+    names = workspace.path(record.name, "ingested_files")
+    added = _new_names(spark, record, workspace)
+    if added is not None:
+        append_checked(added, INGESTED_FILES, names)
+        spark.catalog.refreshByPath(names)
+    seen = spark.read.schema(INGESTED_FILES.ddl).parquet(names).select("_source_file").distinct()
     return raw.join(seen, "_source_file", "left_anti")
 
 
 # --- bronze -> silver ------------------------------------------------------------
 
+#: Where a bronze row is stored, carried along with each parsed row.
+_PLACE = ("_row_id", "p_ingestdate", "_batch")
+
+
+def _in_batches(bronze: DataFrame, ingest_dates: list | None, batches: list | None) -> DataFrame:
+    for column, values in (("p_ingestdate", ingest_dates), ("_batch", batches)):
+        if values is not None:
+            bronze = bronze.where(F.col(column).isin(list(values)))
+    return bronze
+
+
 def new_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace,
-              ingest_dates: list | None = None) -> DataFrame:
+              ingest_dates: list | None = None, batches: list | None = None) -> DataFrame:
     """The parsed bronze rows with status 'new', with their row id.
 
-    `ingest_dates` limits the scan to those bronze partitions.
+    `ingest_dates` and `batches` limit the scan to those bronze partitions.
     """
     bronze = read_bronze(spark, record, workspace, technical=True).where(F.col("status") == "new")
-    if ingest_dates is not None:
-        bronze = bronze.where(F.col("p_ingestdate").isin(list(ingest_dates)))
-    return record.parse(bronze, ("_row_id", "p_ingestdate"))
+    return record.parse(_in_batches(bronze, ingest_dates, batches), _PLACE)
 
 
 def stage_new_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace,
@@ -108,19 +144,17 @@ def stage_new_batch(spark: SparkSession, record: RecordSpec, workspace: Workspac
 
 @dataclass(frozen=True)
 class BatchPartitions:
-    """Partition values a staged batch touches: bronze ingest dates and silver values."""
+    """Partition values a staged batch touches: bronze ingest dates and batches, and silver values."""
 
     ingest_dates: list
+    batches: list
     silver_values: list
 
 
 def batch_partitions(batch: DataFrame, silver_part: str) -> BatchPartitions:
-    """Both partition lists of a staged batch, from one small distinct query."""
-    pairs = batch.select("p_ingestdate", silver_part).distinct().collect()
-    return BatchPartitions(
-        sorted({r[0] for r in pairs}),
-        sorted({r[1] for r in pairs if r[1] is not None}),
-    )
+    """The partition lists of a staged batch, from one small distinct query."""
+    found = batch.select("p_ingestdate", "_batch", silver_part).distinct().collect()
+    return BatchPartitions(*(sorted({row[i] for row in found if row[i] is not None}) for i in range(3)))
 
 
 def _reached(spark: SparkSession, record: RecordSpec, workspace: Workspace, silver_values: list) -> DataFrame:
@@ -131,12 +165,15 @@ def _reached(spark: SparkSession, record: RecordSpec, workspace: Workspace, silv
     )
 
 
-def _loaded_rows(spark: SparkSession, record: RecordSpec, workspace: Workspace, batch: DataFrame,
+def start_load(spark: SparkSession, record: RecordSpec, workspace: Workspace) -> Load:
+    return begin_load(spark, workspace.path(record.name, "last_load"))
+
+
+def _loaded_rows(spark: SparkSession, record: RecordSpec, workspace: Workspace, load: Load,
                  silver_values: list) -> DataFrame:
-    """The rows that silver now holds of a staged batch, found by their ids, the only part of it that stays staged."""
-    ids = stage(batch.select("_row_id"), workspace, f"{record.name}-ids")
+    """The rows that a load has brought to silver."""
     silver = _reached(spark, record, workspace, silver_values)
-    return silver.join(ids, silver["_bronze_row_id"] == ids["_row_id"], "left_semi").select(*record.silver.columns)
+    return silver.where(F.col("_load") == load.name).select(*record.silver.columns)
 
 
 def _not_yet_loaded(spark: SparkSession, record: RecordSpec, workspace: Workspace,
@@ -146,9 +183,9 @@ def _not_yet_loaded(spark: SparkSession, record: RecordSpec, workspace: Workspac
     return rows.join(loaded, rows["_bronze_row_id"] == loaded["_bronze_row_id"], "left_anti")
 
 
-def append_to_silver(spark: SparkSession, record: RecordSpec, workspace: Workspace,
-                     rows: DataFrame, origin: str | None, silver_values: list) -> None:
-    """Append silver rows (contract columns plus `_row_id`) not appended before.
+def append_to_silver(spark: SparkSession, record: RecordSpec, workspace: Workspace, rows: DataFrame,
+                     origin: str | None, silver_values: list, load: Load) -> None:
+    """Append silver rows (contract columns plus `_row_id`), after an interrupted load only those not there yet.
 
     `origin` labels every row; `None` keeps the rows' own `_origin` column.
     """
@@ -156,42 +193,47 @@ def append_to_silver(spark: SparkSession, record: RecordSpec, workspace: Workspa
         *record.silver.columns,
         F.col("_row_id").alias("_bronze_row_id"),
         (F.col("_origin") if origin is None else F.lit(origin)).alias("_origin"),
+        F.lit(load.name).alias("_load"),
     )
-    fresh = _not_yet_loaded(spark, record, workspace, batch, silver_values)
-    append_checked(fresh, record.silver, tables(record, workspace)[1])
+    if load.resumed:
+        batch = _not_yet_loaded(spark, record, workspace, batch, silver_values)
+    append_checked(batch, record.silver, tables(record, workspace)[1])
 
 
 def append_clean(spark: SparkSession, record: RecordSpec, workspace: Workspace, batch: DataFrame,
-                 parts: BatchPartitions | None = None) -> None:
+                 parts: BatchPartitions | None = None, load: Load | None = None) -> None:
     """Append the staged rows with a usable key to silver (without `value`)."""
     parts = parts or batch_partitions(batch, record.silver.partition_by)
     append_to_silver(spark, record, workspace, batch.where(F.col(record.key).isNotNull()), "parse",
-                     parts.silver_values)
+                     parts.silver_values, load or start_load(spark, record, workspace))
 
 
 def mark_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace, batch: DataFrame,
                parts: BatchPartitions | None = None) -> None:
-    """Set each staged 'new' row to 'loaded' or 'quarantined' in one partition rewrite."""
+    """Set each staged 'new' row to 'loaded' or 'quarantined' in one rewrite of its bronze batches."""
     parts = parts or batch_partitions(batch, record.silver.partition_by)
     mark_rows(spark, record.bronze, tables(record, workspace)[0],
-              batch.select("_row_id", target_status(record.key).alias("status")), parts.ingest_dates)
+              batch.select("_row_id", target_status(record.key).alias("status")), parts.ingest_dates, parts.batches)
 
 
 def bronze_to_silver(spark: SparkSession, record: RecordSpec, workspace: Workspace,
-                     ingest_dates: list | None = None) -> DataFrame:
+                     ingest_dates: list | None = None, batches: list | None = None) -> DataFrame:
     """Load the new bronze rows: clean rows to silver, every new row marked.
 
     Returns the rows that silver holds of this batch (contract columns). An empty
     batch changes neither table.
     """
     ensure_tables(spark, record, workspace)
-    with staged(new_batch(spark, record, workspace, ingest_dates), workspace, f"{record.name}-batch") as batch:
+    rows = new_batch(spark, record, workspace, ingest_dates, batches)
+    with staged(rows, workspace, f"{record.name}-batch") as batch:
         parts = batch_partitions(batch, record.silver.partition_by)
         if not parts.ingest_dates:
             return read_silver(spark, record, workspace).where("false")
-        append_clean(spark, record, workspace, batch, parts)
+        load = start_load(spark, record, workspace)
+        append_clean(spark, record, workspace, batch, parts, load)
         mark_batch(spark, record, workspace, batch, parts)
-        return _loaded_rows(spark, record, workspace, batch, parts.silver_values)
+        finish_load(spark, load)
+        return _loaded_rows(spark, record, workspace, load, parts.silver_values)
 
 
 # --- the user dimension and repair -----------------------------------------------
@@ -223,7 +265,7 @@ def repair_batch(spark: SparkSession, workspace: Workspace, checked: bool = Fals
     )
     if ingest_dates is not None:
         quarantined = quarantined.where(F.col("p_ingestdate").isin(list(ingest_dates)))
-    return repair_rows(quarantined, dimension, keep=("_row_id", "p_ingestdate"))
+    return repair_rows(quarantined, dimension, keep=_PLACE)
 
 
 def load_repaired(spark: SparkSession, workspace: Workspace, checked: bool = False,
@@ -238,10 +280,18 @@ def load_repaired(spark: SparkSession, workspace: Workspace, checked: bool = Fal
         parts = batch_partitions(batch, ACTIVITY.silver.partition_by)
         if not parts.ingest_dates:
             return read_silver(spark, ACTIVITY, workspace).where("false")
-        append_to_silver(spark, ACTIVITY, workspace, batch, "repair", parts.silver_values)
-        mark_rows(spark, ACTIVITY.bronze, tables(ACTIVITY, workspace)[0],
-                  batch.select("_row_id", F.lit("loaded").alias("status")), parts.ingest_dates)
-        return _loaded_rows(spark, ACTIVITY, workspace, batch, parts.silver_values)
+        return load_rekeyed(spark, ACTIVITY, workspace, batch, parts)
+
+
+def load_rekeyed(spark: SparkSession, record: RecordSpec, workspace: Workspace, batch: DataFrame,
+                 parts: BatchPartitions) -> DataFrame:
+    """Append staged rows that have got a key to silver and mark their bronze rows 'loaded'; the rows silver holds."""
+    load = start_load(spark, record, workspace)
+    append_to_silver(spark, record, workspace, batch, "repair", parts.silver_values, load)
+    mark_rows(spark, record.bronze, tables(record, workspace)[0],
+              batch.select("_row_id", F.lit("loaded").alias("status")), parts.ingest_dates, parts.batches)
+    finish_load(spark, load)
+    return _loaded_rows(spark, record, workspace, load, parts.silver_values)
 
 
 # --- whole runs --------------------------------------------------------------------
@@ -321,13 +371,15 @@ def load_new_activity(spark: SparkSession, workspace: Workspace, ingest_dates: l
     bronze = read_bronze(spark, ACTIVITY, workspace, technical=True).where(F.col("status") == "new")
     if ingest_dates is not None:
         bronze = bronze.where(F.col("p_ingestdate").isin(list(ingest_dates)))
-    keyed = resolve_activity_keys(bronze, dimension, ("_row_id", "p_ingestdate"))
+    keyed = resolve_activity_keys(bronze, dimension, _PLACE)
     with staged(keyed, workspace, "activity-load") as batch:
         parts = batch_partitions(batch, ACTIVITY.silver.partition_by)
         if parts.ingest_dates:
+            load = start_load(spark, ACTIVITY, workspace)
             append_to_silver(spark, ACTIVITY, workspace, batch.where(F.col("device_id").isNotNull()),
-                             None, parts.silver_values)
+                             None, parts.silver_values, load)
             mark_batch(spark, ACTIVITY, workspace, batch, parts)
+            finish_load(spark, load)
 
 
 def rebuild_activity(spark: SparkSession, workspace: Workspace) -> DataFrame:
@@ -340,7 +392,7 @@ def rebuild_activity(spark: SparkSession, workspace: Workspace) -> DataFrame:
     assert_unique_users(dimension)
     bronze_path, silver_path = tables(ACTIVITY, workspace)
     bronze = read_bronze(spark, ACTIVITY, workspace, technical=True)
-    carried = ("datasource", "ingesttime", "p_ingestdate", "_source_file", "_row_id")
+    carried = ("datasource", "ingesttime", "p_ingestdate", "_source_file", "_row_id", "_batch")
     with staged(resolve_activity_keys(bronze, dimension, carried), workspace, "rebuild") as rows:
         silver_rows = rows.where(F.col("device_id").isNotNull()).select(
             *ACTIVITY.silver.columns, F.col("_row_id").alias("_bronze_row_id"), "_origin",
@@ -349,7 +401,7 @@ def rebuild_activity(spark: SparkSession, workspace: Workspace) -> DataFrame:
         statuses = rows.select(
             "datasource", "ingesttime", "value",
             target_status("device_id").alias("status"),
-            "p_ingestdate", "_source_file", "_row_id",
+            "p_ingestdate", "_source_file", "_row_id", "_batch",
         )
         overwrite_partitions(statuses, ACTIVITY.bronze, bronze_path)
     spark.catalog.refreshByPath(bronze_path)
@@ -361,7 +413,7 @@ def rebuild_silver(spark: SparkSession, record: RecordSpec, workspace: Workspace
     """Recompute a record type's silver from every bronze row, without repair."""
     bronze_path, silver_path = tables(record, workspace)
     bronze = read_bronze(spark, record, workspace, technical=True)
-    carried = ("datasource", "ingesttime", "p_ingestdate", "_source_file", "_row_id")
+    carried = ("datasource", "ingesttime", "p_ingestdate", "_source_file", "_row_id", "_batch")
     with staged(record.parse(bronze, carried), workspace, f"{record.name}-rebuild") as rows:
         silver_rows = rows.where(F.col(record.key).isNotNull()).select(
             *record.silver.columns, F.col("_row_id").alias("_bronze_row_id"),
@@ -370,7 +422,7 @@ def rebuild_silver(spark: SparkSession, record: RecordSpec, workspace: Workspace
         overwrite_table(silver_rows, record.silver, silver_path)
         statuses = rows.select(
             "datasource", "ingesttime", "value", target_status(record.key).alias("status"),
-            "p_ingestdate", "_source_file", "_row_id",
+            "p_ingestdate", "_source_file", "_row_id", "_batch",
         )
         overwrite_partitions(statuses, record.bronze, bronze_path)
     spark.catalog.refreshByPath(bronze_path)

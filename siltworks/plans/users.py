@@ -125,29 +125,30 @@ def _erase_from(spark: SparkSession, workspace: Workspace, spec: TableSpec, path
                 erased: DataFrame) -> None:
     """Rewrite the partitions that hold erased rows with the rows of `keep`, and empty those without any."""
     part = F.col(spec.partition_by)
-    touched = [row[0] for row in erased.select(part).distinct().collect()]
+    touched = {tuple(row) for row in erased.select(*spec.partition_columns).distinct().collect()}
     if not touched:
         return
-    here = part.isin([value for value in touched if value is not None])
-    keep = keep.where(here | part.isNull() if None in touched else here)
-    left = {row[0] for row in keep.select(part).distinct().collect()}
+    values = {partition[0] for partition in touched}
+    here = part.isin([value for value in values if value is not None])
+    keep = keep.where(here | part.isNull() if None in values else here)
+    left = {tuple(row) for row in keep.select(*spec.partition_columns).distinct().collect()}
     overwrite_partitions(keep, spec, path)
     # Overwriting by rows leaves a partition alone that no row is left for.
-    emptied = [value for value in touched if value not in left]
+    emptied = sorted(touched - left, key=str)
     if emptied:
         empty_partitions(spark, workspace, spec, path, emptied)
     spark.catalog.refreshByPath(path)
 
 
-def _owned_rows(bronze: DataFrame, users: DataFrame, part: str) -> DataFrame:
-    """`_row_id` and partition of the bronze rows that carry a user's device number or id."""
-    keyed = parse_activity(bronze, quarantine=True, keep=("_row_id", part)).select(
-        "_row_id", part, F.col("device_id").alias("_text"), lenient_int(F.col("device_id")).alias("_number"))
+def _owned_rows(bronze: DataFrame, users: DataFrame, parts: list[str]) -> DataFrame:
+    """`_row_id` and partition columns of the bronze rows that carry a user's device number or id."""
+    keyed = parse_activity(bronze, quarantine=True, keep=("_row_id", *parts)).select(
+        "_row_id", *parts, F.col("device_id").alias("_text"), lenient_int(F.col("device_id")).alias("_number"))
     devices = users.select(F.col("device_id").try_cast("int").alias("_number")).distinct()
     ids = users.select(F.col("user_id").alias("_text")).distinct()
     numbered, texts = keyed.where("_number IS NOT NULL"), keyed.where("_text IS NOT NULL")
-    owned = numbered.join(devices, "_number", "left_semi").select("_row_id", part).unionByName(
-        texts.join(ids, "_text", "left_semi").select("_row_id", part))
+    owned = numbered.join(devices, "_number", "left_semi").select("_row_id", *parts).unionByName(
+        texts.join(ids, "_text", "left_semi").select("_row_id", *parts))
     return owned.distinct()
 
 
@@ -174,7 +175,7 @@ def erase_users(spark: SparkSession, workspace: Workspace, deletions: DataFrame,
     gone = current.join(listed, "user_id", "left_semi").select("user_id", "device_id")
     with staged(gone, workspace, "erased-users") as gone:
         bronze = read_table(spark, bronze_spec, bronze_path, technical=True)
-        with staged(_owned_rows(bronze, gone, bronze_spec.partition_by), workspace, "erased-rows") as owned:
+        with staged(_owned_rows(bronze, gone, bronze_spec.partition_columns), workspace, "erased-rows") as owned:
             _erase_from(spark, workspace, bronze_spec, bronze_path,
                         bronze.join(owned.select("_row_id"), "_row_id", "left_anti"), owned)
 

@@ -51,20 +51,27 @@ LANDING_DDL = f"movies STRUCT<{MOVIE_ELEMENT_DDL}>"
 # Technical columns. Readers and schema checks leave them out; they make reruns safe.
 #   _source_file    raw file a bronze row came from (NULL for adopted rows)
 #   _row_id         unique id of a bronze row, assigned once when it is written
+#   _batch          the ingest that wrote a bronze row; second partition level of bronze
 #   _bronze_row_id  the bronze row a silver row came from
 #   _origin         'parse' for rows loaded directly, 'repair' for repaired rows
-BRONZE_TECHNICAL_DDL = "_source_file STRING, _row_id STRING"
-SILVER_TECHNICAL_DDL = "_bronze_row_id STRING, _origin STRING"
+#   _load           the load that appended a silver row
+BRONZE_TECHNICAL_DDL = "_source_file STRING, _row_id STRING, _batch STRING"
+SILVER_TECHNICAL_DDL = "_bronze_row_id STRING, _origin STRING, _load STRING"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: its contract columns, partition column and hidden technical columns."""
+    """A stored table: its contract columns, partition column and hidden technical columns.
+
+    `batch_by` names a technical column that divides each partition once more, so that
+    the rows of one batch can be rewritten alone.
+    """
 
     name: str
     ddl: str
     partition_by: str | None = None
     technical_ddl: str = ""
+    batch_by: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -74,6 +81,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [name for name in (self.partition_by, self.batch_by) if name]
+
     @property
     def technical_columns(self) -> list[str]:
         return StructType.fromDDL(self.technical_ddl).fieldNames() if self.technical_ddl else []
@@ -84,8 +95,8 @@ class TableSpec:
         return StructType.fromDDL(ddl)
 
 
-ACTIVITY_BRONZE = TableSpec("activity_bronze", BRONZE_DDL, "p_ingestdate", BRONZE_TECHNICAL_DDL)
-MOVIE_BRONZE = TableSpec("movie_bronze", BRONZE_DDL, "p_ingestdate", BRONZE_TECHNICAL_DDL)
+ACTIVITY_BRONZE = TableSpec("activity_bronze", BRONZE_DDL, "p_ingestdate", BRONZE_TECHNICAL_DDL, "_batch")
+MOVIE_BRONZE = TableSpec("movie_bronze", BRONZE_DDL, "p_ingestdate", BRONZE_TECHNICAL_DDL, "_batch")
 ACTIVITY_SILVER = TableSpec(
     "activity_silver", SILVER_ACTIVITY_DDL, "p_eventdate", SILVER_TECHNICAL_DDL
 )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.schemas import MOVIE_DOCUMENT_DDL
@@ -24,26 +24,28 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_document_files(spark: SparkSession, path: str, name_contains: str = "movie_") -> DataFrame:
-    """Whole files below `path` whose file name contains `name_contains`.
+def _below(path: Column, folder: str) -> Column:
+    """The part of a file's path below the folder that was read."""
+    return F.substring_index(path, folder.rstrip("/"), -1)
 
-    Returns `file_path` and `content`, one row per file. The name filter is applied
-    to the listing, so skipped files are never opened.
+
+def read_document_files(spark: SparkSession, path: str, path_contains: str = "movie_") -> DataFrame:
+    """Whole files whose path below `path` contains `path_contains`, in a folder's name or their own.
+
+    Returns `file_path` and `content`, one row per file.
     """
+    file_path = F.col("_metadata.file_path")
     return (
         spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"*{name_contains}*")
         .text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
+        .where(F.contains(_below(file_path, path), F.lit(path_contains)))
+        .select(file_path.alias("file_path"), F.col("value").alias("content"))
     )
 
 
-def documents_from_table(documents: DataFrame, name_contains: str = "movie_") -> DataFrame:
-    """Rows of a (file_path, content) table whose file name contains `name_contains`."""
-    file_name = F.element_at(F.split(F.col("file_path"), "/"), -1)
-    return documents.where(F.contains(file_name, F.lit(name_contains))).select(
-        "file_path", "content"
-    )
+def documents_from_table(documents: DataFrame, path_contains: str = "movie_") -> DataFrame:
+    """Rows of a (file_path, content) table whose path contains `path_contains` anywhere."""
+    return documents.where(F.contains("file_path", F.lit(path_contains))).select("file_path", "content")
 
 
 def read_json_documents(documents: DataFrame, ddl: str = MOVIE_DOCUMENT_DDL) -> DataFrame:
