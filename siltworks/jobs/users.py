@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siltworks.jobs.activity import adopted_workspace
 from siltworks.jobs.inputs import load
@@ -11,6 +14,7 @@ from siltworks.operators.records import ACTIVITY
 from siltworks.operators.repair import latest_snapshot
 from siltworks.plans import refinery as R
 from siltworks.plans import users
+from siltworks.plans.history import HISTORY_COLUMNS, USER_HISTORY, apply_snapshot
 from siltworks.schemas import DELETIONS, USERS
 from siltworks.sources.tables import read_table
 from siltworks.workspace import Workspace
@@ -51,6 +55,26 @@ def user_snapshot_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     return users.snapshot_changes(spark, load(spark, input_dir, "people"))
 
 
+def user_dimension_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every state of each user with its period of validity, the snapshots applied one by one in order.
+
+    Only the instants of the snapshots come to the driver.
+    """
+    workspace = Workspace.fresh(spark, "user-history")
+    people = load(spark, input_dir, "people")
+    moment = F.unix_micros("snapshot_at")
+    for row in people.select(moment.alias("at")).distinct().orderBy("at").collect():
+        taken_at = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=row["at"])
+        apply_snapshot(spark, workspace, people.where(F.col("snapshot_at") == F.lit(taken_at).cast("timestamp")), taken_at)
+    previous = spark.catalog.currentDatabase()
+    try:
+        use_database(spark, workspace.database, workspace.catalog)
+        name = register_table(spark, workspace.database, USER_HISTORY, workspace.path("user_history"))
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+    return spark.table(name).select(*HISTORY_COLUMNS)
+
+
 def deletion_impact_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per user on the deletion list: device, requests and bronze readings that are theirs."""
     current = latest_snapshot(load(spark, input_dir, "people"))
