@@ -89,15 +89,16 @@ def overwrite_table(batch: DataFrame, spec: TableSpec, path: str) -> None:
     _write(_stored_columns(batch, spec), spec, path, "overwrite")
 
 
-def overwrite_partitions(rows: DataFrame, spec: TableSpec, path: str) -> None:
+def overwrite_partitions(rows: DataFrame, spec: TableSpec, path: str, rebalance: bool = True) -> None:
     """Replace exactly the partitions present in `rows`, leaving all others alone.
 
     Dynamic partition overwrite stages the new files and swaps partition folders at
-    commit, so `rows` may be computed from the same table.
+    commit, so `rows` may be computed from the same table. Without `rebalance` the rows
+    are written as they are dealt out.
     """
     if not spec.partition_by:
         raise ValueError(f"{spec.name} is not partitioned; refusing an in-place rewrite")
-    _write(_stored_columns(rows, spec), spec, path, "overwrite", dynamic=True)
+    _write(_stored_columns(rows, spec), spec, path, "overwrite", dynamic=True, rebalance=rebalance)
 
 
 def data_files(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
