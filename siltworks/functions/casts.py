@@ -31,6 +31,11 @@ def lenient_int(text: Column) -> Column:
     return F.regexp_replace(text, _DECIMAL_TEXT, "${sign}0${whole}").try_cast("int")
 
 
+def numeric(text: Column) -> Column:
+    """Read text as a number; NULL when it is not one written in digits, with or without an exponent."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def leading_date(text: Column) -> Column:
     """The yyyy-MM-dd a text starts with, when followed by its end or 'T'; else NULL."""
     return F.when(text.rlike(_LEADING_DATE), F.substring(text, 1, 10).try_cast("date"))

@@ -26,8 +26,8 @@ from siltworks.operators.repair import (
 )
 from siltworks.operators.status import merge_status
 from siltworks.plans import refinery as R
-from siltworks.plans import reports
-from siltworks.schemas import USERS
+from siltworks.plans import gold, reports
+from siltworks.schemas import ACTIVITY_FIELDS, MOVIE_TEXT_FIELDS, USERS
 from siltworks.sources.tables import read_table
 from siltworks.workspace import Workspace
 
@@ -208,6 +208,24 @@ def interpolate_broken_readings(spark: SparkSession, input_dir: str) -> DataFram
     return reports.interpolate_broken(activity_refinery_run(spark, input_dir))
 
 
+def device_reading_gaps(spark: SparkSession, input_dir: str, longer_than: int = 24 * 3600) -> DataFrame:
+    """Stretches of more than a day without a valid reading, per device, to find devices that stopped reporting."""
+    return reports.reading_gaps(activity_refinery_run(spark, input_dir), longer_than)
+
+
+def gold_user_daily_steps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run the activity job, bring the gold table of daily steps up to date, and read it back by name."""
+    workspace, silver = refinery_silver(spark, input_dir, "gold")
+    gold.update_daily_steps(spark, workspace, silver, silver, R.read_dimension(spark, workspace))
+    previous = spark.catalog.currentDatabase()
+    try:
+        use_database(spark, workspace.database, workspace.catalog)
+        name = register_table(spark, workspace.database, gold.DAILY_STEPS, workspace.path("gold", "user_daily_steps"))
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+    return spark.table(name).select(*gold.DAILY_STEPS.columns)
+
+
 def silver_bronze_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row reconciling bronze statuses with silver rows after a full run."""
     workspace, _ = refinery_silver(spark, input_dir, "reconcile")
@@ -269,6 +287,13 @@ def raw_file_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.raw_file_inventory(load(spark, input_dir, "activity_lines"))
 
 
+def feed_field_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The JSON fields and value types of both feeds, to find fields that the schemas miss or misread."""
+    activity = reports.field_inventory(load(spark, input_dir, "activity_lines"), "activity", list(ACTIVITY_FIELDS))
+    return activity.unionByName(
+        reports.field_inventory(load(spark, input_dir, "movie_lines"), "movie", list(MOVIE_TEXT_FIELDS)))
+
+
 def count_raw_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.raw_line_counts(load(spark, input_dir, "activity_lines"), "activity_lines").unionByName(
         reports.raw_line_counts(load(spark, input_dir, "movie_lines"), "movie_lines"))

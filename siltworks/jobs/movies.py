@@ -25,11 +25,13 @@ from siltworks.operators.movies import (
     land_documents,
     languages,
     movie_elements,
+    price_history,
     read_landing,
     upsert_current_versions,
 )
 from siltworks.operators.records import MOVIES
 from siltworks.plans import refinery as R
+from siltworks.plans import movies as movie_plans
 from siltworks.plans.movies import landed_before
 from siltworks.sources.files import documents_from_table, read_raw_lines
 from siltworks.sources.tables import read_table
@@ -188,6 +190,20 @@ def rebuild_movie_silver(spark: SparkSession, input_dir: str) -> DataFrame:
     return R.rebuild_silver(spark, MOVIES, workspace)
 
 
+def load_repaired_movies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load the movie feed, then repair its quarantined records by catalogue page; the rows appended."""
+    workspace = Workspace.fresh(spark, "movie-repair")
+    R.raw_to_bronze(spark, MOVIES, workspace, delivered_lines(spark, input_dir, "movie_lines"))
+    R.bronze_to_silver(spark, MOVIES, workspace)
+    return movie_plans.load_repaired_movies(spark, workspace)
+
+
+def movie_price_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each movie's versions in update order with their prices, to audit price changes across deliveries."""
+    lines = load(spark, input_dir, "movie_lines")
+    return price_history(parse_movies(lines, keep=("landed_at", "file_name", "line_no")))
+
+
 def movie_current_versions(spark: SparkSession, input_dir: str) -> DataFrame:
     """The current version of each movie, the feed upserted month by month of landing."""
     workspace = Workspace.fresh(spark, "movie-current")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from siltworks.operators.catalog import register_table, use_database
 from siltworks.operators.movies import keyed_genres, land_documents, languages, read_landing, to_json_lines
 from siltworks.operators.records import MOVIES
-from siltworks.operators.tables import create_table, overwrite_partitions
+from siltworks.operators.tables import create_table, overwrite_partitions, staged
 from siltworks.plans import refinery as R
 from siltworks.schemas import TableSpec
 from siltworks.sources.files import read_raw_lines
@@ -159,6 +159,31 @@ def read_bridge(spark: SparkSession, workspace: Workspace) -> DataFrame:
     return read_table(spark, BRIDGE, workspace.path("bridge")).select("movie_id", "genres_id")
 
 
+def ids_by_page(silver: DataFrame, pages: DataFrame) -> DataFrame:
+    """The movie id of each catalogue page (`TmdbUrl`) among `pages` whose silver rows all have the same."""
+    found = silver.where("TmdbUrl <> ''").join(pages.select("TmdbUrl").distinct(), "TmdbUrl", "left_semi")
+    ids = found.groupBy("TmdbUrl").agg(F.min("movie_id").alias("_id"), F.max("movie_id").alias("_other"))
+    return ids.where("_id = _other").select("TmdbUrl", F.col("_id").alias("movie_id"))
+
+
+def load_repaired_movies(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    """Give quarantined movies the id of the loaded movie with the same catalogue page, and load them.
+
+    Only an unambiguous page repairs; all others stay quarantined. Returns the rows appended
+    to silver. A run without anything to repair changes neither table, and one that was
+    interrupted is completed by the next.
+    """
+    quarantined = R.read_bronze(spark, MOVIES, workspace, technical=True).where(F.col("status") == "quarantined")
+    parsed = MOVIES.parse(quarantined, R.PLACE).drop("movie_id")
+    repaired = parsed.join(ids_by_page(R.read_silver(spark, MOVIES, workspace), parsed), "TmdbUrl")
+    rows = repaired.select(*MOVIES.silver.columns, *R.PLACE)
+    with staged(rows, workspace, "movie-repair") as batch:
+        parts = R.batch_partitions(batch, MOVIES.silver.partition_by)
+        if not parts.ingest_dates:
+            return R.read_silver(spark, MOVIES, workspace).where("false")
+        return R.load_rekeyed(spark, MOVIES, workspace, batch, parts)
+
+
 def landed_before(lines: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
     """Split delivered lines at an instant of `landed_at`: earlier and the rest."""
     early = F.col("landed_at") < F.lit(cut)

@@ -116,7 +116,7 @@ def unseen_files(spark: SparkSession, record: RecordSpec, workspace: Workspace,
 # --- bronze -> silver ------------------------------------------------------------
 
 #: Where a bronze row is stored, carried along with each parsed row.
-_PLACE = ("_row_id", "p_ingestdate", "_batch")
+PLACE = ("_row_id", "p_ingestdate", "_batch")
 
 
 def _in_batches(bronze: DataFrame, ingest_dates: list | None, batches: list | None) -> DataFrame:
@@ -133,7 +133,7 @@ def new_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace,
     `ingest_dates` and `batches` limit the scan to those bronze partitions.
     """
     bronze = read_bronze(spark, record, workspace, technical=True).where(F.col("status") == "new")
-    return record.parse(_in_batches(bronze, ingest_dates, batches), _PLACE)
+    return record.parse(_in_batches(bronze, ingest_dates, batches), PLACE)
 
 
 def stage_new_batch(spark: SparkSession, record: RecordSpec, workspace: Workspace,
@@ -265,7 +265,7 @@ def repair_batch(spark: SparkSession, workspace: Workspace, checked: bool = Fals
     )
     if ingest_dates is not None:
         quarantined = quarantined.where(F.col("p_ingestdate").isin(list(ingest_dates)))
-    return repair_rows(quarantined, dimension, keep=_PLACE)
+    return repair_rows(quarantined, dimension, keep=PLACE)
 
 
 def load_repaired(spark: SparkSession, workspace: Workspace, checked: bool = False,
@@ -371,7 +371,7 @@ def load_new_activity(spark: SparkSession, workspace: Workspace, ingest_dates: l
     bronze = read_bronze(spark, ACTIVITY, workspace, technical=True).where(F.col("status") == "new")
     if ingest_dates is not None:
         bronze = bronze.where(F.col("p_ingestdate").isin(list(ingest_dates)))
-    keyed = resolve_activity_keys(bronze, dimension, _PLACE)
+    keyed = resolve_activity_keys(bronze, dimension, PLACE)
     with staged(keyed, workspace, "activity-load") as batch:
         parts = batch_partitions(batch, ACTIVITY.silver.partition_by)
         if parts.ingest_dates:

@@ -157,6 +157,30 @@ def interpolate_broken(silver: DataFrame, bucket_seconds: int = 3600) -> DataFra
     )
 
 
+def reading_gaps(silver: DataFrame, longer_than: int = 24 * 3600) -> DataFrame:
+    """Stretches of more than `longer_than` seconds in which a device sent no valid reading.
+
+    A reading is valid if it has a time and steps of 0 or more. A gap without an end runs
+    to the latest valid reading of any device. Readings in one bucket of that length are never
+    further apart, so the first and last time of each device and bucket are all that is
+    needed, and the window runs over these few rows instead of a device's readings.
+    """
+    length = longer_than * 1_000_000
+    valid = silver.where((F.col("steps") >= 0) & F.col("eventtime").isNotNull()).withColumn("_t", F.unix_micros("eventtime"))
+    buckets = valid.groupBy("device_id", F.floor(F.col("_t") / max(1, length)).alias("_bucket")).agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    latest = buckets.agg(F.max("_last")).first()[0]
+    following = F.lead("_first").over(Window.partitionBy("device_id").orderBy("_bucket"))
+    gaps = buckets.select("device_id", "_last", following.alias("_next"))
+    length_us = F.coalesce("_next", F.lit(latest).cast("bigint")) - F.col("_last")
+    return gaps.where(length_us > length).select(
+        "device_id",
+        F.timestamp_micros("_last").alias("gap_start"),
+        F.timestamp_micros("_next").alias("gap_end"),
+        F.floor(length_us / 1_000_000).cast("bigint").alias("gap_seconds"),
+    )
+
+
 def partition_profile(rows_with_file: DataFrame, partition: str) -> DataFrame:
     """Per partition value: rows, data files and distinct devices.
 
@@ -255,6 +279,27 @@ def raw_file_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
+#: The JSON type of a value by the first word of its variant type; all others are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def field_inventory(lines: DataFrame, feed: str, declared: list[str]) -> DataFrame:
+    """Every top-level field that a feed delivers, by JSON type, and whether its schema declares it.
+
+    The fields are found in the data: each line that is one JSON object is read without a
+    schema and gives one small row for each of its fields, counted where it lies. Names are
+    taken as delivered. An object that repeats a name is unreadable and does not count.
+    """
+    objects = lines.where(is_json_object(F.col("value"))).select(F.try_parse_json("value").alias("_object"))
+    fields = objects.lateralJoin(lines.sparkSession.tvf.variant_explode(F.col("_object").outer()))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    names = F.create_map(*[F.lit(word) for pair in _JSON_TYPES.items() for word in pair])
+    counted = fields.groupBy(
+        F.col("key").alias("field"), F.coalesce(F.try_element_at(names, kind), F.lit("number")).alias("json_type"),
+    ).agg(F.count("*").alias("lines"))
+    return counted.select(F.lit(feed).alias("feed"), "field", "json_type", "lines", F.col("field").isin(declared).alias("declared"))
+
+
 def late_readings(lines: DataFrame, delay_seconds: int = 24 * 3600) -> DataFrame:
     """Lines whose landing came more than `delay_seconds` after their event time."""
     parsed = parse_activity(lines, keep=("file_name", "line_no", "landed_at"))

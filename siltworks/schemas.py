@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 # Fields read from an activity reading's JSON line. Lines also carry `day`, `month`
 # and `hour`, which repeat `time` and are not parsed.
+ACTIVITY_FIELDS = ("time", "name", "device_id", "steps", "day", "month", "hour")
 ACTIVITY_PAYLOAD_DDL = "time STRING, name STRING, device_id STRING, steps INT"
 
 # Fields of one movie object; every field is read as text, `genres` as its JSON text.
