@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.words import Words, pack, slices, split_words, spread, unpack
+from siltworks.llm.words import SMALL_SLICE, Words, pack, slices, split_words, spread, unpack
 
 #: The split pattern that belongs to the rank files of byte-level BPE vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -98,7 +98,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id
     id_type = texts.schema["id"].dataType.simpleString()
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in slices(batch, "text")):
+        for block in (block for batch in batches for block in slices(batch, "text", SMALL_SLICE)):
             words, _ = _split(block["text"], shards)
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([_block_key(words)], pa.int64()),
@@ -108,7 +108,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id
             })
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in slices(batch, "text")):
+        for block in (block for batch in batches for block in slices(batch, "text", SMALL_SLICE)):
             words, starts = _split(block["text"], shards)
             filled = np.flatnonzero(np.diff(starts))
             yield pa.RecordBatch.from_pydict({

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.llm.components import components
-from siltworks.llm.words import bare_word, slices, split_at_spaces
+from siltworks.llm.words import SMALL_SLICE, bare_word, slices, split_at_spaces
 from siltworks.workspace import Workspace
 
 SHINGLE = 5
@@ -77,7 +77,7 @@ def document_frequencies(texts: DataFrame) -> Weights:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, n = np.zeros(1 << FEATURE_BITS, np.int64), 0
-        for batch in (part for batch in batches for part in slices(batch, "text")):
+        for batch in (part for batch in batches for part in slices(batch, "text", SMALL_SLICE)):
             hashes, starts = _word_hashes(batch["text"])
             text = np.repeat(np.arange(len(batch)), np.diff(starts))
             words = np.unique((text << FEATURE_BITS) + (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64))
@@ -133,7 +133,7 @@ def sketch(texts: DataFrame, weights: Weights) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler()
-        for batch in (part for batch in batches for part in slices(batch, "text")):
+        for batch in (part for batch in batches for part in slices(batch, "text", SMALL_SLICE)):
             bands = [
                 _band_keys(sampler(runs, counts * weight)) if len(runs) else None
                 for runs, counts, weight in shared.value.bags(batch["text"])

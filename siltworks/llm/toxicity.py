@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.words import slices, split_words, spread
+from siltworks.llm.words import SMALL_SLICE, slices, split_words, spread
 
 BUCKETS = 1 << 17
 LENGTHS = (3, 4, 5, 6)
@@ -172,8 +172,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     schema = docs.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)}).schema
 
     def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = np.concatenate([score_texts(shared.value, part["text"]) for part in slices(batch, "text")] or [np.zeros(0)])
+        for batch in (part for batch in batches for part in slices(batch, "text", SMALL_SLICE)):
+            scores = score_texts(shared.value, batch["text"])
             yield batch.append_column("score", pa.array(scores)).append_column(
                 "predicted", pa.array((scores >= 0.5).astype(np.int32))
             )

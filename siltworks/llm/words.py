@@ -153,6 +153,10 @@ def spread(parts: np.ndarray, part_starts: np.ndarray, codes: np.ndarray) -> tup
     return parts[index], ends
 
 
+#: Bytes of text taken at once where every word needs several arrays.
+SMALL_SLICE = 4 << 20
+
+
 def slices(batch: pa.RecordBatch, text_col: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch where its texts pass `limit` bytes, so that memory stays bounded.
 
