@@ -5,7 +5,7 @@ its tag, the words in its attributes, its depth, how dense text and links are be
 what its siblings are like. Decoding then chooses for the whole page at once: a node is
 kept only if its parent is, so a dropped sidebar takes its paragraphs with it.
 
-The trees are trained on pages whose markup says what is article and what is not.
+The trees are trained on pages that mark their article as such.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import numpy as np
@@ -27,7 +28,7 @@ _TAGS = re.compile(
     r"|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements inside a line of text; they do not make a node.
 INLINE = frozenset(
@@ -39,14 +40,34 @@ VOID = frozenset("area base col embed hr link meta param source track".split())
 SELF_CLOSING = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
 ARTICLE_TAGS = frozenset(["article", "main"])
-FURNITURE_TAGS = frozenset(["nav", "footer", "header", "aside", "form", "menu", "dialog", "figure"])
+FURNITURE_TAGS = frozenset(["nav", "footer", "aside", "form", "menu", "dialog"])
 ARTICLE_WORDS = frozenset("article content post story entry main body text prose".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs"
-    " header masthead footer copyright sidebar side aside widget related recommended share social cookie cookies"
+    " masthead footer copyright sidebar side aside related recommended share social cookie cookies"
     " consent notice popup modal overlay newsletter subscribe signup login form search comment comments reply"
     " replies discussion disqus pagination pager toolbar".split()
 )
+#: Words that may stand beside the others in a name without changing what it says.
+PLAIN_WORDS = frozenset(
+    "bar block bottom box column container global inner item items left link links list main outer page panel primary right row"
+    " secondary section site top widget wrap wrapper".split()
+)
+
+
+@lru_cache(maxsize=10_000)
+def kinds_of_names(names: str) -> frozenset[str]:
+    """What an element's classes, id and role call it: `article`, `furniture` or `header`.
+
+    A name counts as a whole: `site-footer` is furniture, `social-history` is not.
+    """
+    kinds = set()
+    for name in names.split():
+        words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
+        for kind, known in (("article", ARTICLE_WORDS), ("furniture", FURNITURE_WORDS), ("header", {"header"})):
+            if words & known and words <= known | PLAIN_WORDS:
+                kinds.add(kind)
+    return frozenset(kinds)
 
 
 @dataclass
@@ -55,7 +76,7 @@ class Page:
 
     parent: list[int] = field(default_factory=lambda: [-1])
     tag: list[str] = field(default_factory=lambda: ["html"])
-    names: list[frozenset[str]] = field(default_factory=lambda: [frozenset()])
+    kinds: list[frozenset[str]] = field(default_factory=lambda: [frozenset()])
     links: list[int] = field(default_factory=lambda: [0])
     texts: list[tuple[int, str]] = field(default_factory=list)
 
@@ -99,7 +120,7 @@ def parse(html: str) -> Page:
         page.parent.append(node)
         page.tag.append(tag)
         words = " ".join(filter(None, (name for found in _NAMES.findall(match["rest"]) for name in found)))
-        page.names.append(frozenset(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", words).lower())) if words else frozenset())
+        page.kinds.append(kinds_of_names(words))
         page.links.append(0)
         node = len(page.tag) - 1
     open_text.append(html[position:])
@@ -118,8 +139,10 @@ def features(page: Page) -> np.ndarray:
     hints, children = np.zeros((n, 2)), np.zeros(n)
     for i in range(n):
         up = page.parent[i]
-        article = page.tag[i] in ARTICLE_TAGS or bool(page.names[i] & ARTICLE_WORDS)
-        furniture = page.tag[i] in FURNITURE_TAGS or bool(page.names[i] & FURNITURE_WORDS)
+        article = page.tag[i] in ARTICLE_TAGS or "article" in page.kinds[i]
+        furniture = page.tag[i] in FURNITURE_TAGS or "furniture" in page.kinds[i]
+        # An article's own header holds its title.
+        furniture |= (page.tag[i] == "header" or "header" in page.kinds[i]) and not (up >= 0 and hints[up, 0])
         hints[i] = (article and not furniture, furniture)
         if up >= 0:
             depth[i] = depth[up] + 1
@@ -136,20 +159,16 @@ def features(page: Page) -> np.ndarray:
     item = [tag in ("li", "td", "th", "tr", "ul", "ol", "table") for tag in page.tag]
     return np.column_stack([
         hints, depth, np.log1p(own), marks / (own + 1), np.log1p(below), links / (below + 1), below / nodes,
-        children, children[up], below / (below[up] + 1), links[up] / (below[up] + 1), heading, item,
+        children, children[up], below / (below[up] + 1), below / (below[0] + 1), below[up] / (below[0] + 1), links[up] / (below[up] + 1), heading, item,
         [tag == "p" for tag in page.tag], np.arange(n) / n,
     ])
 
 
-def known_labels(page: Page) -> np.ndarray:
-    """1 for nodes that the markup calls article, 0 for page furniture, -1 where it says neither."""
-    labels = np.full(len(page.tag), -1)
-    for i in range(len(labels)):
-        labels[i] = labels[page.parent[i]] if i else -1
-        if page.tag[i] in FURNITURE_TAGS or page.names[i] & FURNITURE_WORDS:
-            labels[i] = 0
-        elif labels[i] != 0 and (page.tag[i] in ARTICLE_TAGS or page.names[i] & ARTICLE_WORDS):
-            labels[i] = 1
+def article_labels(page: Page) -> np.ndarray:
+    """1 for nodes in an `article` element, 0 for all others and for made-up `furniture` elements."""
+    labels = np.zeros(len(page.tag))
+    for i in range(1, len(labels)):
+        labels[i] = page.tag[i] != "furniture" and (page.tag[i] == "article" or labels[page.parent[i]])
     return labels
 
 
@@ -209,7 +228,7 @@ def choose(page: Page, log_odds: np.ndarray) -> np.ndarray:
 
 #: Made-up page furniture, so that kinds which a sample of pages lacks are known as well.
 FURNITURE = "".join(
-    f'<{tag} class="{name}"><p>{text}</p></{tag}>'
+    f'<furniture><{tag} class="{name}"><p>{text}</p></{tag}></furniture>'
     for tag, name, text in (
         ("div", "cookie-notice", "We use cookies to make this site work. Accept all, or read our policy."),
         ("section", "comments", "Great read, thanks for sharing this. I had the same problem, and it took days."),
@@ -218,19 +237,36 @@ FURNITURE = "".join(
         ("div", "related-links", "You may also like these stories from our archive."),
     )
 )
+#: A made-up page with an article's own header and caption.
+PLAIN_PAGE = (
+    '<body><header><p>The Daily Walk</p></header><nav><ul><li><a href="/">Home</a></li><li><a href="/all">All walks</a></li></ul></nav>'
+    "<article><header><h1>A day out</h1><p>By our walker</p></header>"
+    f'<p>{"We walked for hours, and then it rained. " * 5}</p><figure><figcaption>The path in the rain</figcaption></figure>'
+    f'<div><p>{"On the way back, the sun came out. " * 4}</p></div></article><footer><p>Copyright The Daily Walk</p></footer></body>'
+)
 
 
 def train(pages: list[str]) -> BoostedTrees:
-    """Fit the trees to the labelled nodes of pages, with made-up furniture added to each second one."""
+    """Fit the trees to the nodes of pages that have an `article` element, which alone gives the labels.
+
+    Half of the pages get made-up furniture after or in the article, or a sidebar that reads like
+    it, where only tags and names can tell. The other pages are also seen without these hints, so
+    that text, links and place must tell as well.
+    """
     rows, labels = [], []
-    plain = f'<body><article><h1>A day out</h1><p>{"We walked for hours, and then it rained. " * 5}</p></article>{FURNITURE}</body>'
-    for i, html in enumerate([plain, *pages]):
-        page = parse(html.replace("</article>", f"</article>{FURNITURE}", 1) if i % 2 else html)
-        label = known_labels(page)
-        known = features(page)[label >= 0]
-        # Once more without the hints of its names, as pages without telling markup look.
-        rows += [known, known * (np.arange(known.shape[1]) > 0)]
-        labels += [label[label >= 0]] * 2
+    for i, html in enumerate([PLAIN_PAGE] * 12 + [html for html in pages if "</article>" in html]):
+        text = html[html.find("<article") : html.find("</article>")].partition(">")[2]
+        sidebar = f'<furniture><div class="sidebar"><header>{text}</header></div></furniture>'
+        added = ("</article>", f"</article>{FURNITURE}", f"{FURNITURE}</article>", f"</article>{sidebar}")[i % 4]
+        html = html.replace("</article>", added, 1)
+        if i % 3 == 0:  # articles often come in sections
+            html = html.replace(text, f"<div><section>{text}</section></div>", 1)
+        page = parse(html)
+        known, label = features(page), article_labels(page)
+        seen = np.arange(known.shape[1])
+        hidden = np.full(len(label), i % 4 < 2)
+        rows += [known, (known * (seen > 0))[hidden], (known * (seen > 1))[hidden]]
+        labels += [label, label[hidden], label[hidden]]
     return BoostedTrees(np.concatenate(rows), np.concatenate(labels))
 
 

@@ -18,3 +18,9 @@ def docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(docs):
     return docs.where("doc_id < 0")
+
+
+@pytest.fixture(scope="session")
+def given_pages(spark, data_dir):
+    """The markup of some hundred web pages."""
+    return [row.html for row in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").orderBy("page_id").collect() if row.html]

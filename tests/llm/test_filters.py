@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import pytest
+
 from siltworks.llm import line_quality, page_text, toxicity, url_filter
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -70,3 +72,25 @@ def test_article_text_without_furniture(spark):
     )
     rows = page_text.extract(spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string")).collect()
     assert {row.page_id: row.text for row in rows} == {1: "Title\nOne & two, three.\nFour, five.", 2: "", 3: ""}
+
+
+LONG = "They went down to the river, and the water was cold. " * 4
+MENU = '<ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li><li><a href="/about">About us</a></li></ul>'
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<article><header><h1>Title</h1></header><p>{LONG}</p><figure><img src=a><figcaption>A caption</figcaption></figure></article>",
+     f"Title\n{LONG.strip()}\nA caption"),
+    (f'<article><h1>Title</h1><div class="story-header"><p>{LONG}</p></div><section id="social-history"><p>{LONG}</p></section></article>',
+     f"Title\n{LONG.strip()}\n{LONG.strip()}"),
+    (f"<div>{MENU}</div><div><h1>A long walk to the river</h1><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div><div>&copy; 2024 The Daily Walk</div>",
+     "\n".join(["A long walk to the river"] + [LONG.strip()] * 3)),
+    (f'<header>The Daily Walk</header><main><p>{LONG}</p><div class="comments"><p>Nice one, thanks!</p></div></main><div id="site-footer"><p>{LONG}</p></div>',
+     LONG.strip()),
+    ("<p>" + LONG * 3000 + "</p>", (LONG * 3000).strip()),
+])
+def test_main_text_of_made_up_pages(html, text, given_pages):
+    model = page_text.train(given_pages)
+    page = page_text.parse(f"<html><body>{html}</body></html>")
+    keep = page_text.choose(page, model.log_odds(page_text.features(page)))
+    assert "\n".join(found for node, found in page.texts if keep[node]) == text
