@@ -24,6 +24,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Tasks that archives are dealt out to, at most.
+MAX_TASKS = 4096
+
 #: Header fields of the two ARC versions, in order.
 FIELDS = {
     b"1": ("url", "ip", "date", "content_type", "length"),
@@ -99,7 +102,7 @@ def captures(archives: DataFrame) -> DataFrame:
                 types = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)], names)
 
-    return archives.select("file").mapInArrow(scan, "file string, number long, date string, capture_id long, digest string")
+    return _by_file(archives.select("file"), archives).mapInArrow(scan, "file string, number long, date string, capture_id long, digest string")
 
 
 def _warc_record(header: dict[str, str], content: bytes, row: dict) -> bytes:
@@ -123,11 +126,19 @@ def _warc_record(header: dict[str, str], content: bytes, row: dict) -> bytes:
     return "\r\n".join(lines).encode() + content + b"\r\n\r\n"
 
 
+def _by_file(rows: DataFrame, archives: DataFrame) -> DataFrame:
+    """Deal the rows out by `file`, to as many tasks as there are archives, up to `MAX_TASKS`.
+
+    A row stands for a whole capture or archive, so Spark must not join tasks by the size of their rows.
+    """
+    return rows.repartition(min(MAX_TASKS, max(1, archives.count())), "file")
+
+
 def convert(archives: DataFrame, folder: str) -> DataFrame:
     """Write the ARC files named by the column `file` as gzipped WARC files; returns their names.
 
     Of captures with equal payloads the earliest is the response, ties going to the smaller
-    capture id, then file and number. `folder` must be shared by all executors. The names
+    capture id, then file and number; captures without an id come first. `folder` must be shared by all executors. The names
     are stored in Parquet below it, and only files named there count.
     """
     index = captures(archives)
@@ -154,7 +165,7 @@ def convert(archives: DataFrame, folder: str) -> DataFrame:
 
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
-    planned.repartition("file").sortWithinPartitions("file", "number").mapInArrow(write, "file string").write.parquet(f"{folder}/names")
+    _by_file(planned, archives).sortWithinPartitions("file", "number").mapInArrow(write, "file string").write.parquet(f"{folder}/names")
     return archives.sparkSession.read.parquet(f"{folder}/names")
 
 
@@ -163,6 +174,7 @@ def read_warc(archives: DataFrame) -> DataFrame:
 
     `record_id`, `record_type`, `refers_to` (a record id), `capture_id`, `payload_bytes` and
     `payload_digest`. The digest of a response is computed anew and must be the one stated.
+    A record without a capture id has NULL there. Each use of the result reads the files again.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +209,7 @@ def read_warc(archives: DataFrame) -> DataFrame:
         ("record_id", text), ("record_type", text), ("refers_to", text),
         ("capture_id", number), ("payload_bytes", number), ("payload_digest", text),
     ])
-    return archives.select("file").repartition("file").mapInArrow(
+    return _by_file(archives.select("file"), archives).mapInArrow(
         scan,
         "record_id string, record_type string, refers_to string, capture_id long, payload_bytes long, payload_digest string",
     )
