@@ -141,7 +141,9 @@ def convert(archives: DataFrame, folder: str) -> DataFrame:
     capture id, then file and number; captures without an id come first. `folder` must be shared by all executors. The names
     are stored in Parquet below it, and only files named there count.
     """
-    index = captures(archives)
+    spark, archives = archives.sparkSession, archives.select("file")
+    captures(archives).write.parquet(f"{folder}/captures")  # scanned once, used twice
+    index = spark.read.parquet(f"{folder}/captures")
     order = F.struct("date", "capture_id", "file", "number")
     firsts = index.groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     is_first = (F.col("first.file") == F.col("file")) & (F.col("first.number") == F.col("number"))
@@ -166,7 +168,7 @@ def convert(archives: DataFrame, folder: str) -> DataFrame:
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
     _by_file(planned, archives).sortWithinPartitions("file", "number").mapInArrow(write, "file string").write.parquet(f"{folder}/names")
-    return archives.sparkSession.read.parquet(f"{folder}/names")
+    return spark.read.parquet(f"{folder}/names")
 
 
 def read_warc(archives: DataFrame) -> DataFrame:
