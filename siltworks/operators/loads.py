@@ -6,6 +6,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from siltworks.operators.tables import create_table
 from siltworks.schemas import TableSpec
@@ -23,7 +24,9 @@ class Load:
 
 
 def _note(spark: SparkSession, load: str, finished: bool, path: str) -> None:
-    spark.createDataFrame([(load, finished)], LAST_LOAD.ddl).coalesce(1).write.mode("overwrite").parquet(path)
+    # One row made inside Spark starts no Python worker.
+    row = spark.range(1, numPartitions=1).select(F.lit(load).alias("load"), F.lit(finished).alias("finished"))
+    row.write.mode("overwrite").parquet(path)
 
 
 def begin_load(spark: SparkSession, path: str) -> Load:
