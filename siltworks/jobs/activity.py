@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltworks.functions.casts import utc_date
 from siltworks.functions.payloads import parse_activity
 from siltworks.jobs.inputs import delivered_lines, load
 from siltworks.operators.bronze import adopt_bronze
@@ -93,6 +94,37 @@ def load_repaired_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     return R.load_repaired(spark, workspace)
 
 
+def repair_from_user_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """After a full run, recover the readings of users who have since left; the rows appended to silver."""
+    workspace, _ = refinery_silver(spark, input_dir, "history-repair")
+    return R.load_repaired_in_time(spark, workspace, load(spark, input_dir, "people"))
+
+
+def activity_incremental_run(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The activity job on the first of each month over a raw folder that is never emptied; each file's rows by status.
+
+    A run takes the files that arrived before it and the latest user snapshot taken before it.
+    Only the first and last month of arrival come to the driver.
+    """
+    workspace = Workspace.fresh(spark, "activity-months")
+    lines, people = load(spark, input_dir, "activity_lines"), load(spark, input_dir, "people")
+    arrivals = lines.groupBy("file_name").agg(F.min("landed_at").alias("arrived_at"))
+    day = utc_date(F.col("arrived_at"))
+    month = F.year(day) * 12 + F.month(day)
+    first, last = arrivals.agg(F.min(month), F.max(month)).first()
+    R.ensure_tables(spark, ACTIVITY, workspace)
+    for number in range(first, last + 1) if first else ():
+        run_at = datetime(number // 12, number % 12 + 1, 1, tzinfo=timezone.utc)
+        arrived = lines.join(arrivals.where(F.col("arrived_at") < F.lit(run_at)), "file_name", "left_semi")
+        raw = arrived.select("value", F.col("file_name").alias("_source_file"))
+        R.activity_run(spark, workspace, raw, people.where(F.col("snapshot_at") < F.lit(run_at)), run_at)
+    status = F.col("status")
+    return R.read_bronze(spark, ACTIVITY, workspace, technical=True).groupBy(
+        F.col("_source_file").alias("file_name"), F.col("ingesttime").alias("run_at")).agg(
+        F.count("*").alias("bronze_rows"), F.count_if(status == "loaded").alias("loaded_rows"),
+        F.count_if(status == "quarantined").alias("quarantined_rows"))
+
+
 def activity_refinery_run(spark: SparkSession, input_dir: str) -> DataFrame:
     """The final silver table of a full run from raw lines, with repair."""
     return refinery_silver(spark, input_dir)[1]

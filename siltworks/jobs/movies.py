@@ -19,6 +19,7 @@ from siltworks.operators.movies import (
     CURRENT_VERSION_COLUMNS,
     derive_genres,
     export_lines,
+    finances_by_genre,
     genre_arrays,
     genre_bridge,
     genre_catalog,
@@ -31,6 +32,7 @@ from siltworks.operators.movies import (
 )
 from siltworks.operators.records import MOVIES
 from siltworks.plans import refinery as R
+from siltworks.plans import catalogue
 from siltworks.plans import movies as movie_plans
 from siltworks.plans.movies import landed_before
 from siltworks.sources.files import documents_from_table, read_raw_lines
@@ -198,6 +200,34 @@ def load_repaired_movies(spark: SparkSession, input_dir: str) -> DataFrame:
     return movie_plans.load_repaired_movies(spark, workspace)
 
 
+def land_movie_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Land the source documents, one row per movie, and read the landing table back field by field."""
+    workspace = Workspace.fresh(spark, "landing")
+    land_documents(documents_from_table(load(spark, input_dir, "movie_files")), workspace.landing)
+    return read_landing(spark, workspace.landing).select("movies.*")
+
+
+def gold_movies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Merge the movies of source documents and feed into the gold table, and read it back by name."""
+    workspace = Workspace.fresh(spark, "gold-movies")
+    documents = documents_from_table(load(spark, input_dir, "movie_files"), keep=("modified_at",))
+    records = catalogue.document_records(documents).unionByName(catalogue.feed_records(load(spark, input_dir, "movie_lines")))
+    catalogue.update_movies(spark, workspace, records)
+    previous = spark.catalog.currentDatabase()
+    try:
+        use_database(spark, workspace.database, workspace.catalog)
+        name = register_table(spark, workspace.database, catalogue.GOLD_MOVIES, workspace.path("gold", "movies"))
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+    return spark.table(name).drop("_bucket")
+
+
+def movie_finances_by_genre(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Budget and revenue of the current movies per genre and release year."""
+    lines = load(spark, input_dir, "movie_lines")
+    return finances_by_genre(parse_movies(lines, keep=("landed_at", "file_name", "line_no")))
+
+
 def movie_price_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each movie's versions in update order with their prices, to audit price changes across deliveries."""
     lines = load(spark, input_dir, "movie_lines")

@@ -8,7 +8,7 @@ loaded twice under two devices; the check runs before anything is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.payloads import parse_activity
@@ -83,3 +83,31 @@ def unrepairable_rows(quarantined: DataFrame, dimension: DataFrame) -> DataFrame
     return joined.select(
         "value", F.col("device_id").alias("device_key"), reason.alias("reason")
     ).where(F.col("reason").isNotNull())
+
+
+def devices_over_time(people: DataFrame) -> DataFrame:
+    """`user_id` and its device in every snapshot, in force `_from` that snapshot `_until` the next one.
+
+    A user to whom a snapshot gives several devices, or none, has no row for it. The window
+    runs over one row per snapshot.
+    """
+    following = F.lead("snapshot_at").over(Window.orderBy("snapshot_at"))
+    periods = people.select("snapshot_at").distinct().withColumn("_until", following)
+    devices = people.groupBy("snapshot_at", "user_id").agg(
+        F.min("device_id").alias("_device"), F.max("device_id").alias("_other"))
+    return devices.where("_device = _other").join(periods, "snapshot_at").select(
+        "user_id", F.col("_device").try_cast("int").alias("_repair_device"), F.col("snapshot_at").alias("_from"), "_until",
+    ).where(F.col("_repair_device").isNotNull())
+
+
+def repair_rows_in_time(quarantined: DataFrame, people: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Re-key quarantined bronze rows through the snapshot in force when each reading was made.
+
+    `people` holds all snapshots. Columns are those of `repair_rows`. Readings without a time,
+    from before the first snapshot, or of a user without exactly one device then give nothing.
+    """
+    parsed = parse_activity(quarantined, quarantine=True, keep=keep)
+    devices = devices_over_time(people)
+    in_force = (F.col("eventtime") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("eventtime") < F.col("_until")))
+    joined = parsed.join(devices, (parsed["device_id"] == devices["user_id"]) & in_force)
+    return joined.select("value", F.col("_repair_device").alias("device_id"), "steps", "eventtime", "name", "p_eventdate", *keep)

@@ -30,6 +30,7 @@ from siltworks.operators.repair import (
     assert_unique_users,
     latest_snapshot,
     repair_rows,
+    repair_rows_in_time,
     usable_devices,
 )
 from siltworks.operators.status import mark_rows
@@ -276,7 +277,22 @@ def load_repaired(spark: SparkSession, workspace: Workspace, checked: bool = Fal
     holds. With nothing to repair, neither table changes.
     """
     ensure_tables(spark, ACTIVITY, workspace)
-    with staged(repair_batch(spark, workspace, checked, ingest_dates), workspace, "repair-batch") as batch:
+    return _load_repairs(spark, workspace, repair_batch(spark, workspace, checked, ingest_dates))
+
+
+def load_repaired_in_time(spark: SparkSession, workspace: Workspace, people: DataFrame) -> DataFrame:
+    """Load quarantined readings of users who have since left the dimension.
+
+    Each takes the device from the snapshot of `people` in force when it was made. Tables
+    change as in `load_repaired`; returns the repaired rows that silver holds.
+    """
+    ensure_tables(spark, ACTIVITY, workspace)
+    quarantined = read_bronze(spark, ACTIVITY, workspace, technical=True).where(F.col("status") == "quarantined")
+    return _load_repairs(spark, workspace, repair_rows_in_time(quarantined, people, PLACE))
+
+
+def _load_repairs(spark: SparkSession, workspace: Workspace, repaired: DataFrame) -> DataFrame:
+    with staged(repaired, workspace, "repair-batch") as batch:
         parts = batch_partitions(batch, ACTIVITY.silver.partition_by)
         if not parts.ingest_dates:
             return read_silver(spark, ACTIVITY, workspace).where("false")

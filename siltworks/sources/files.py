@@ -43,16 +43,16 @@ def read_document_files(spark: SparkSession, path: str, path_contains: str = "mo
     )
 
 
-def documents_from_table(documents: DataFrame, path_contains: str = "movie_") -> DataFrame:
-    """Rows of a (file_path, content) table whose path contains `path_contains` anywhere."""
-    return documents.where(F.contains("file_path", F.lit(path_contains))).select("file_path", "content")
+def documents_from_table(documents: DataFrame, path_contains: str = "movie_", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of a (file_path, content) table whose path contains `path_contains` anywhere, with the `keep` columns."""
+    return documents.where(F.contains("file_path", F.lit(path_contains))).select("file_path", "content", *keep)
 
 
-def read_json_documents(documents: DataFrame, ddl: str = MOVIE_DOCUMENT_DDL) -> DataFrame:
+def read_json_documents(documents: DataFrame, ddl: str = MOVIE_DOCUMENT_DDL, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each document's `content` as one JSON object with a declared schema.
 
     A document that is not valid JSON (for example a truncated file) gives a NULL
     `doc`. Parsing a column instead of reading multi-line JSON files keeps every
     document independent, so the work spreads over all tasks without a schema pass.
     """
-    return documents.select("file_path", F.from_json("content", ddl).alias("doc"))
+    return documents.select("file_path", *keep, F.from_json("content", ddl).alias("doc"))

@@ -11,8 +11,10 @@ from siltworks.functions.payloads import parse_movies
 from siltworks.jobs import movies
 from siltworks.jobs.inputs import load
 from siltworks.operators.movies import movie_elements
+from siltworks.plans import catalogue
 from siltworks.schemas import LANDING
 from siltworks.sources.files import documents_from_table
+from siltworks.workspace import Workspace
 
 
 def test_export_round_trips_to_the_landing_rows(spark, data_dir):
@@ -41,3 +43,22 @@ def test_current_versions_match_a_brute_force_pick(spark, data_dir):
             if r.movie_id not in best or key > best[r.movie_id][0]:
                 best[r.movie_id] = (key, r.value)
         assert got == {k: v for k, (_, v) in best.items()}
+
+
+def test_gold_movies_merge_batches_in_any_order(spark):
+    # Made-up records: 1 has a later version without a title, 2 an equal update that arrived later, 20001 lies in another bucket.
+    records = [
+        ('{"Id":1,"Title":"One","Price":5,"UpdatedDate":"2024-01-01","genres":[{"id":3},{"id":2},{"id":3}]}', 1),
+        ('{"Id":1,"Price":7,"UpdatedDate":"2024-02-01","genres":[]}', 2),
+        ('{"Id":2,"Title":"Old"}', 3), ('{"Id":2,"Title":"New"}', 4), ('{"Id":20001,"Budget":"much"}', 5), ('{"Title":"No id"}', 6),
+    ]
+    lines = spark.createDataFrame(records, "value string, line_no int").selectExpr("*", "TIMESTAMP '2024-03-01' AS landed_at", "'f' AS file_name")
+    want = {1: ("One", 7.0, [], 2), 2: ("New", None, None, 2), 20001: (None, None, None, 1)}
+    for order in ("line_no <= 3", "line_no > 3"):
+        ws = Workspace.fresh(spark, "gold-movies")
+        first, rest = lines.where(order), lines.where(f"NOT ({order})")
+        catalogue.update_movies(spark, ws, catalogue.feed_records(first))
+        everything = catalogue.feed_records(lines)
+        for _ in range(2):
+            gold = catalogue.update_movies(spark, ws, everything, catalogue.feed_records(rest)).collect()
+            assert {row.movie_id: (row.title, row.price, row.genre_ids, row.records) for row in gold} == want
