@@ -22,22 +22,25 @@ BOILERPLATE = (
     "cookie policy|accept cookies|accept all cookies|enable javascript|privacy policy|terms of use|terms of service"
     "|all rights reserved|sign in|sign up|log in|subscribe now|subscribe to our|click here|read more|lorem ipsum"
 )
+#: Lines of at least so many characters need no end of sentence, since texts are also cut inside sentences.
+OPEN_LINE = 60
+#: Lines longer than this are not searched for site furniture, as prose may mention it.
 SHORT_LINE = 200
 
 WINDOW = 8
 
 
-def line_passes(line: Column) -> Column:
+def line_passes(line: Column, open_line: int = OPEN_LINE, short_line: int = SHORT_LINE) -> Column:
     """Whether one line is prose: an end of sentence, few stray signs, no site furniture.
 
-    A line of 60 characters or more passes without an end, since texts are also cut inside
-    sentences. Lines with a stray sign for every 24 characters are menus or decoration.
+    A line of `open_line` characters or more passes without an end, and only lines of up to
+    `short_line` are searched for site furniture. Lines with a stray sign for every 24 characters are menus or decoration.
     """
     length = F.length(line)
     return (
-        ((length >= 60) | F.substring(line, -8, 8).rlike(SENTENCE_END))
+        ((length >= open_line) | F.substring(line, -8, 8).rlike(SENTENCE_END))
         & (F.regexp_count(line, F.lit(SIGNS)) * 24 <= length)
-        & ~((length <= SHORT_LINE) & F.lower(line).rlike(BOILERPLATE))
+        & ~((length <= short_line) & F.lower(line).rlike(BOILERPLATE))
     )
 
 
@@ -79,13 +82,16 @@ def _repeated_words(hashes: str) -> list[tuple[str, Column]]:
     ]
 
 
-def judge(docs: DataFrame, text_col: str = "text", max_lost: float = 0.5) -> DataFrame:
+def judge(
+    docs: DataFrame, text_col: str = "text", max_lost: float = 0.5, open_line: int = OPEN_LINE, short_line: int = SHORT_LINE
+) -> DataFrame:
     """Add measures and a verdict to every document.
 
     `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words` describe the
     whole text. `base_failed` is true for fewer than 20 words or if over 30 in 100 words lie
     in repeated 8-word windows. `clean_text` is the text without failing lines and `kept`
     is false if `base_failed`, or if those lines held more than `max_lost` of the letters.
+    `open_line` and `short_line` are those of `line_passes`.
     A NULL text counts as empty and is not kept. Columns of these names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -101,7 +107,7 @@ def judge(docs: DataFrame, text_col: str = "text", max_lost: float = 0.5) -> Dat
         ("n_dup_lines", (F.size("lq_lines") - F.size(F.array_distinct("lq_lines"))).cast("long")),
         *_repeated_words("lq_hashes"),
         ("base_failed", (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)),
-        ("clean_text", F.array_join(F.filter("lq_lines", line_passes), "\n")),
+        ("clean_text", F.array_join(F.filter("lq_lines", lambda line: line_passes(line, open_line, short_line)), "\n")),
         # Always true, yet Spark moves no later filter below it, where each step would be computed over and over.
         ("kept", (F.spark_partition_id() >= 0) & ~F.col("base_failed") & (F.length("clean_text") >= F.length(trimmed) * (1 - max_lost))),
     ]

@@ -58,6 +58,11 @@ def budgets(available: Mapping[Path, float], weights: Mapping[Path, float], tota
     return found
 
 
+def _wanted(path: Path, weights: Mapping[Path, float]) -> bool:
+    """Whether neither a leaf nor any node above it has the weight 0."""
+    return all(weights.get(path[:level], 1.0) > 0 for level in range(1, len(path) + 1))
+
+
 def whole_budget(available: Mapping[Path, float], weights: Mapping[Path, float], max_epochs: int) -> float:
     """The least total that gives every leaf at least one whole pass, but for those of weight 0."""
     low, high = sum(available.values()), max_epochs * sum(available.values())
@@ -87,8 +92,9 @@ def mix(
 
     `levels` names the levels of the tree from the top, each with its value for a document;
     NULL is a value, written as an empty name. The budget is `share` of all tokens, at most
-    `max_epochs` passes over a leaf; with None it is the least that leaves no document out. `tokens` counts a document's tokens, by default a fourth
-    of the text's bytes. Rows that share an id stay or go together. The leaves, one for each
+    `max_epochs` passes over a leaf; with None it is the least that leaves no document out.
+    `tokens` counts a document's tokens, by default a fourth of the text's bytes. A leaf that
+    holds no tokens costs nothing and is taken in every pass, unless its weight is 0. Rows that share an id stay or go together. The leaves, one for each
     source, pass through Spark's driver. A column `epoch` of the input is replaced.
     """
     spark = docs.sparkSession
@@ -101,7 +107,7 @@ def mix(
     plan = []
     for row in sizes:
         path = tuple(row["leaf"])
-        passes = min(max_epochs, int((given[path] + 1e-3) // held[path])) if held[path] else max_epochs * (given[path] >= 0)
+        passes = min(max_epochs, int((given[path] + 1e-3) // held[path])) if held[path] else max_epochs * _wanted(path, weights)
         rest = int(given[path] + 1e-3) - passes * held[path] if passes < max_epochs else 0
         plan.append((list(path), passes, rest, math.ceil(row["n"] / BUCKET)))
     leaves = spark.createDataFrame(plan, "leaf array<string>, passes int, rest long, buckets int")

@@ -5,8 +5,9 @@ mean inverse document frequency of its words. Consistent weighted sampling draws
 that two texts share as often as they are similar. Texts that share all samples of a band
 are candidates, and the texts themselves are then compared. Links join into classes.
 
-Exact copies are folded into one text first. Candidates of a band are compared in chunks,
-so a large group of different texts is spread over many tasks and no pair is skipped,
+Exact copies are folded into one text first. A large band is compared in chunks over many
+tasks, first with a few of its texts. What these do not bring into one class is then
+compared in full, so near copies cost in proportion to their number, and no pair is skipped
 unless both texts are in one class already.
 """
 
@@ -33,6 +34,8 @@ BANDS, ROWS = 10, 4
 FEATURE_BITS = 18
 #: Texts of one band that are compared in one task, against as many others.
 CHUNK = 128
+#: Texts of a larger band that all others of the band are compared with first.
+LEADERS = 16
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -146,32 +149,64 @@ def sketch(texts: DataFrame, weights: Weights) -> DataFrame:
     return digested.mapInArrow(keys, "id long, digest binary, bands array<long>")
 
 
-def candidate_blocks(distinct: DataFrame) -> DataFrame:
-    """`id`, `block`, `side`: the texts to compare with each other in one task.
+def band_members(distinct: DataFrame) -> DataFrame:
+    """`id`, `band` and `n`, the texts of the band, of all bands with several texts.
 
-    Bands that bring the same texts together count once. A band's texts are dealt into
-    chunks; a block compares one chunk with itself or with another one.
+    Bands that bring the same texts together count once.
     """
     buckets = distinct.select("id", F.explode("bands").alias("band"))
     sizes = buckets.groupBy("band").agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("sum"), F.min("id").alias("least")
     )
     chosen = sizes.where("n > 1").groupBy("n", "sum", "least").agg(F.min("band").alias("band"))
-    members = buckets.join(chosen.select("band", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks")), "band")
-    members = members.withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    return members.withColumn("other", other).select(
+    return buckets.join(chosen.select("band", "n"), "band")
+
+
+def first_blocks(members: DataFrame) -> DataFrame:
+    """`id`, `block`, `side`, `root`: each chunk of a band with the band's leaders, to compare in one task.
+
+    The leaders, some `LEADERS` texts of a band of several chunks, tie the near copies in all chunks together.
+    """
+    chunks = F.ceil(F.col("n") / CHUNK).cast("int")
+    leads = (F.col("n") > CHUNK) & (F.pmod(F.xxhash64("band", "id"), "n") < LEADERS)
+    own = F.array(F.pmod(F.xxhash64("id"), chunks).cast("int"))
+    chunk = F.explode(F.when(leads, F.sequence(F.lit(0), chunks - 1)).otherwise(own))
+    dealt = members.select("id", "band", chunk.alias("chunk"))
+    return dealt.select("id", F.xxhash64("band", "chunk").alias("block"), F.lit(0).alias("side"), F.col("id").alias("root"))
+
+
+def remaining_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Like `first_blocks`, the comparisons that a band of several chunks still needs.
+
+    `roots` holds the classes found so far (`node`, `root`). Texts outside a band's largest
+    class are compared with all others of the band, those inside only with them. So a
+    band that is one class already needs nothing, and no pair of different classes is left out.
+    """
+    large = members.where(F.col("n") > CHUNK).join(roots.withColumnRenamed("node", "id"), "id", "left")
+    large = large.select("id", "band", "n", F.coalesce("root", "id").alias("root"))
+    classes = large.groupBy("band", "n", "root").agg(F.count("*").alias("size"))
+    largest = classes.groupBy("band", "n").agg(F.max(F.struct("size", "root")).alias("largest")).where("largest.size < n")
+    inner = F.ceil(F.col("largest.size") / CHUNK).cast("int")
+    outer = F.ceil((F.col("n") - F.col("largest.size")) / CHUNK).cast("int")
+    counted = largest.select("band", F.col("largest.root").alias("main"), inner.alias("inner"), outer.alias("outer"))
+    dealt = large.join(counted, "band").withColumn("inside", F.col("root") == F.col("main"))
+    last, place = F.col("inner") + F.col("outer") - 1, F.xxhash64("id")
+    dealt = dealt.withColumn("chunk", F.when(F.col("inside"), F.pmod(place, "inner")).otherwise(F.col("inner") + F.pmod(place, "outer")).cast("int"))
+    other = F.explode(F.sequence(F.when(F.col("inside"), F.col("inner")).otherwise(0), last))
+    return dealt.withColumn("other", other).select(
         "id",
         F.xxhash64("band", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("block"),
         F.when(F.col("chunk") == F.col("other"), 0).when(F.col("chunk") < F.col("other"), 1).otherwise(2).alias("side"),
+        "root",
     )
 
 
-def links_of(ids: np.ndarray, sides: np.ndarray, bags: list, similarity: float) -> list[tuple[int, int]]:
+def links_of(ids: np.ndarray, sides: np.ndarray, roots: np.ndarray, bags: list, similarity: float) -> list[tuple[int, int]]:
     """Links that join all texts of a block which similar pairs connect.
 
     Every pair is compared, unless both are connected already or their weights differ too
-    much. Texts of sides 1 and 2 are compared across only.
+    much. Texts with the same root are connected from the start. Texts of sides 1 and 2 are
+    compared across only.
     """
     sizes = np.array([len(runs) for runs, _, _ in bags])
     starts = np.append(0, np.cumsum(sizes))[:-1]
@@ -179,7 +214,7 @@ def links_of(ids: np.ndarray, sides: np.ndarray, bags: list, similarity: float)
     counts = np.concatenate([counts for _, counts, _ in bags]).astype(np.float32)
     weight = np.concatenate([weight for _, _, weight in bags])
     total = np.add.reduceat(counts * weight, starts)
-    group, links, own = np.arange(len(ids)), [], np.zeros(codes.max() + 1, np.float32)
+    group, links, own = roots.copy(), [], np.zeros(codes.max() + 1, np.float32)
     for i in range(len(ids) - 1):
         open_pairs = (group != group[i]) & ((sides != sides[i]) | (sides == 0)) & (np.arange(len(ids)) > i)
         open_pairs &= np.minimum(total, total[i]) >= (similarity - 1e-9) * np.maximum(total, total[i])
@@ -221,13 +256,27 @@ def near_duplicate_classes(
 
     def compare(block: pa.Table) -> pa.Table:
         bags = list(shared.value.bags(block["text"]))
-        links = links_of(block["id"].to_numpy(), block["side"].to_numpy(), bags, similarity)
+        links = links_of(*(block[name].to_numpy() for name in ("id", "side", "root")), bags, similarity)
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    blocks = candidate_blocks(distinct.select("id", "bands")).join(texts, "id")
-    links = blocks.groupBy("block").applyInArrow(compare, "a long, b long")
+    def links_in(blocks: DataFrame) -> DataFrame:
+        return blocks.join(texts, "id").groupBy("block").applyInArrow(compare, "a long, b long")
+
+    # An id that repeats with another text joins the classes of both.
+    digest = F.xxhash64("digest")
+    repeated = sketches.groupBy("id").agg(F.min(digest).alias("least"), F.max(digest).alias("most")).where("least < most")
+    same_id = sketches.join(repeated.select("id"), "id").join(distinct.select("digest", F.col("id").alias("b")), "digest")
+
+    members = band_members(distinct.select("id", "bands"))
+    links = links_in(first_blocks(members)).union(same_id.select("id", "b"))
     roots = components(links, workspace.staging("links"))
+    path = workspace.staging("remaining")
+    remaining_blocks(members, roots).write.parquet(path)
+    remaining = docs.sparkSession.read.parquet(path)
+    if not remaining.isEmpty():
+        links = links_in(remaining).union(roots.select("node", "root"))
+        roots = components(links, workspace.staging("links"))
 
     classes = (
         distinct.join(roots.withColumnRenamed("node", "id"), "id", "left")

@@ -27,8 +27,8 @@ RULES: Sequence[Rule] = (
     ("block", "net/fr/"),
 )
 
-#: Segments below this depth are not told apart.
-DEPTH = 4
+#: Paths are told apart down to this depth at least, and below it as far as allowed and blocked examples share a template.
+LEAST_DEPTH = 4
 #: A segment keeps its value if this share of its parent's URLs have it.
 MIN_SHARE = 0.02
 #: Share of blocked examples assumed of a template without any, and how many examples that is worth.
@@ -62,6 +62,13 @@ def _purity(blocked: str, labelled: str) -> Column:
     return (F.col(blocked) + PRIOR * PRIOR_WEIGHT) / (F.col(labelled) + PRIOR_WEIGHT)
 
 
+def _mixed(tree: DataFrame, depth: int) -> bool:
+    """Whether paths of over `depth` segments share a template although some are blocked and some allowed."""
+    deeper = tree.where(F.size("shape") > depth).groupBy("host", "template")
+    counts = deeper.agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    return not counts.where("blocked > 0 AND blocked < labelled").isEmpty()
+
+
 def templates(urls: DataFrame) -> DataFrame:
     """Learn each path's template: `host`, `shape`, `template` and its `blocked_share`.
 
@@ -72,7 +79,8 @@ def templates(urls: DataFrame) -> DataFrame:
     tree = urls.groupBy("host", "shape").agg(
         F.count("*").alias("n"), F.count("label").alias("labelled"), F.count_if(F.col("label") == "block").alias("blocked")
     ).withColumn("template", F.lit(""))
-    for depth in range(DEPTH):
+    depth = 0
+    while depth < LEAST_DEPTH or _mixed(tree, depth):
         tree = tree.withColumn("segment", F.get("shape", F.lit(depth)))
         nodes = tree.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("n").alias("n_segment"))
         parents = nodes.groupBy("host", "template").agg(F.sum("n_segment").alias("n_parent"))
@@ -88,7 +96,7 @@ def templates(urls: DataFrame) -> DataFrame:
             .otherwise(F.concat("template", F.lit("/*"))),
         ).drop("segment", "steady")
         # The counts are used several times in the next round.
-        tree = tree.checkpoint()
+        tree, depth = tree.checkpoint(), depth + 1
     counts = lambda frame, *keys: frame.groupBy(*keys).agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     # Branches of one host are alike if they differ only in names and their examples agree with those of all such
     # branches within two standard deviations. So one with few or no examples takes over what the others show.
@@ -120,13 +128,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, url_col: str = "
     or has no `://` has an empty host and path. Columns of these names are replaced.
     """
     host, path = host_of(F.col(url_col)), path_of(F.col(url_col))
-    segments = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, DEPTH)
+    segments = F.filter(F.split(path, "/"), lambda s: s != "")
     judged = pages.withColumns({
         "host": host,
         "path": path,
         "rule": match_rule(host, path, rules, 1),
         "verdict": match_rule(host, path, rules, 0),
-        "url_shape": F.transform(segments, lambda s: F.regexp_replace(s, r"[0-9]+|[0-9a-f]{16,}", "*")),
+        "url_shape": F.transform(segments, lambda s: F.regexp_replace(s, r"[0-9a-f]{16,}|[0-9]+", "*")),
     }).drop("template", "blocked_share")
     learned = templates(judged.select("host", F.col("url_shape").alias("shape"), F.col("verdict").alias("label")))
     learned = learned.withColumnRenamed("shape", "url_shape")

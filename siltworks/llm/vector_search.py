@@ -63,16 +63,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
 
     Vectors hold whole numbers; a score is their inner product, the higher the better, ties
     going to the smaller id. Missing last components count as zero. NULL vectors and ones
-    with NULL or non-finite components take no part. Of rows that share an id, the smallest
-    vector counts. Scores that a double cannot hold exactly (2^53) fail the job.
+    with NULL or non-finite components take no part. Rows that share an
+    id are candidates each, also for one another. Scores that a double cannot hold exactly (2^53) fail the job.
     """
     number = F.col(vector_col).cast("array<double>")
     usable = F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != math.inf))
     rows = (
         vectors.select(F.col(id_col).cast("long").alias("id"), number.alias("vector"), is_query.alias("is_query"))
         .where(F.col("id").isNotNull() & usable)
-        .groupBy("id")
-        .agg(F.min("vector").alias("vector"), F.max("is_query").alias("is_query"))
+        .withColumn("nth", F.row_number().over(Window.partitionBy("id").orderBy("vector", "is_query")))
     )
     size = rows.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))).first()
     parts, blocks = max(LEAST_PARTS, math.ceil(size[0] / PART)), max(1, math.ceil(size[1] / QUERY_BLOCK))
@@ -80,28 +79,29 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
 
     deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    queries = rows.where("is_query").select("id", "vector", deal(blocks).alias("block"), every(parts).alias("part"))
-    candidates = rows.select("id", "vector", deal(parts).alias("part"), every(blocks).alias("block"))
+    queries = rows.where("is_query").select("id", "nth", "vector", deal(blocks).alias("block"), every(parts).alias("part"))
+    candidates = rows.select("id", "nth", "vector", deal(parts).alias("part"), every(blocks).alias("block"))
 
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         ids, query_ids = candidates["id"].to_numpy(), queries["id"].to_numpy()
-        found: list[tuple[int, int, int]] = []
+        nth, query_nth = candidates["nth"].to_numpy(), queries["nth"].to_numpy()
+        found: list[tuple[int, int, int, int]] = []
         if len(ids) and len(query_ids):
             matrix, asked = _matrix(candidates["vector"], width), _matrix(queries["vector"], width)
             rest, asked_rest = _rest(matrix), _rest(asked)
             if rest[0].max() * asked_rest[0].max() >= 2**53:
                 raise OverflowError("vectors too long for exact scores")
             for n, query_id in enumerate(query_ids):
-                columns, scores = best_columns(asked[:, n], matrix, asked_rest[:, n], rest, k, ids == query_id)
+                columns, scores = best_columns(asked[:, n], matrix, asked_rest[:, n], rest, k, (ids == query_id) & (nth == query_nth[n]))
                 order = np.lexsort((ids[columns], -scores))[:k]
-                found += zip([int(query_id)] * len(order), ids[columns[order]].tolist(), scores[order].astype(int).tolist())
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("query_id", "vec_id", "score"), columns)})
+                found += zip([int(query_id)] * len(order), [int(query_nth[n])] * len(order), ids[columns[order]].tolist(), scores[order].astype(int).tolist())
+        columns = list(zip(*found)) or [[], [], [], []]
+        return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("query_id", "nth", "vec_id", "score"), columns)})
 
     found = (
         queries.groupBy("part", "block")
         .cogroup(candidates.groupBy("part", "block"))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
+        .applyInArrow(search, "query_id long, nth long, vec_id long, score long")
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "nth").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -94,3 +94,21 @@ def test_main_text_of_made_up_pages(html, text, given_pages):
     page = page_text.parse(f"<html><body>{html}</body></html>")
     keep = page_text.choose(page, model.log_odds(page_text.features(page)))
     assert "\n".join(found for node, found in page.texts if keep[node]) == text
+
+
+def test_branches_that_differ_deep_down_are_told_apart(spark):
+    # Made-up paths that part at the sixth segment only; a part of each branch has no example.
+    deep = "a/b/c/d/e"
+    urls = [(f"http://h.org/{deep}/{name}/{kind}/{i}",) for name in ("good", "bad") for kind in ("known", "open") for i in range(20)]
+    rules = [("block", f"h.org/{deep}/bad/known/"), ("allow", f"h.org/{deep}/good/known/")]
+    rows = url_filter.judge_urls(spark.createDataFrame(urls, "url string"), rules).where("rule IS NULL").collect()
+    assert {(row.path.split("/")[6], row.verdict) for row in rows} == {("good", "allow"), ("bad", "block")}
+
+
+def test_symbols_and_repeated_lines_equal_a_plain_count(spark, docs):
+    texts = ["a # b\na # b\n\n \nc|<d>\na # b", "$%&*\n\n\n$%&*", None, "one line"]
+    rows = spark.createDataFrame([(i, text, None, None, None) for i, text in enumerate(texts)], docs.schema)
+    for row in line_quality.judge(rows).collect():
+        lines = [line for line in (row.text or "").split("\n") if WORDS.search(line)]
+        assert row.n_dup_lines == len(lines) - len(set(lines))
+        assert row.n_symbols == sum(sign in "#*$%&|<>" for sign in row.text or "")

@@ -3,6 +3,7 @@
 import gzip
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,62 @@ def test_arc_records_become_warc_records(spark, tmp_path, packed):
     rows = legacy_archives.read_warc(legacy_archives.convert(archives, str(tmp_path / "warc")))
     found = legacy_archives.captures_with_originals(rows).select("capture_id", "record_type", "refers_to", "payload_bytes")
     assert set(map(tuple, found.collect())) == {(5, "response", None, 13), (8, "revisit", 5, 13)}
+
+
+def test_many_different_near_copies_are_one_class(spark):
+    # Made-up texts: 600 versions of one with a word changed each, some repeated ids, and texts of their own.
+    words = [f"w{i}" for i in range(200)]
+    versions = [(i, " ".join(words[:i % 200] + [f"new{i}"] + words[i % 200 + 1 :])) for i in range(600)]
+    others = [(i, " ".join(f"other{i}x{k}" for k in range(50))) for i in range(1000, 1010)]
+    docs = spark.createDataFrame(versions + others + [(1009, " ".join(words)), (2000, others[0][1])], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(docs, Workspace.fresh(spark, "test-many"))
+    classes = {row.doc_id: row.class_id for row in found.collect()}
+    assert classes == {i: 0 if i < 600 or i == 1009 else i for i in range(600)} | {i: i for i in range(1000, 1009)} | {1009: 0, 2000: 1000}
+
+
+def test_a_large_band_is_compared_in_proportion_to_its_texts(spark):
+    members = spark.range(10_000).selectExpr("id", "7L AS band", "10000L AS n")
+    assert near_duplicates.first_blocks(members).count() < 15_000
+    one_class = spark.range(1, 10_000).selectExpr("id AS node", "0L AS root")
+    assert near_duplicates.remaining_blocks(members, one_class).count() == 0
+    # Two texts are outside the class: each meets all chunks, and every other text meets them once.
+    rest = near_duplicates.remaining_blocks(members, one_class.where("node NOT IN (5, 6)"))
+    blocks = {}
+    for row in rest.collect():
+        blocks.setdefault(row.block, []).append(row)
+    met = {(a.id, b.id) for rows in blocks.values() for a in rows if a.id in (5, 6) for b in rows if a.side != b.side or a.side == 0}
+    assert {(5, i) for i in range(10_000)} | {(6, i) for i in range(10_000)} == met
+
+
+def test_similar_pairs_of_a_brute_force_share_a_class(spark):
+    random = np.random.default_rng(11)
+    texts = []
+    for _ in range(25):
+        words = [f"w{i}" for i in random.integers(0, 3000, 150)]
+        for changes in range(6):  # each version has more words changed than the one before
+            texts.append(" ".join(words))
+            words = [f"v{random.integers(3000)}" if i in random.integers(0, 150, 1 + changes) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = near_duplicates.document_frequencies(docs.select("text"))
+    bags = [dict(zip(runs.tolist(), (counts * weight).tolist())) for runs, counts, weight in weights.bags(pa.array(texts))]
+    found = near_duplicates.near_duplicate_classes(docs, Workspace.fresh(spark, "test-recall"))
+    classes = {row.doc_id: row.class_id for row in found.collect()}
+    similar = []
+    for a in range(len(texts)):
+        for b in range(a):
+            common = sum(min(w, bags[b][run]) for run, w in bags[a].items() if run in bags[b])
+            if common >= 0.8 * (sum(bags[a].values()) + sum(bags[b].values()) - common):
+                similar.append(classes[a] == classes[b])
+    assert len(similar) > 20 and np.mean(similar) >= 0.9
+
+
+def test_rows_that_share_an_id_are_candidates_each(spark):
+    rows = [(50, [1.0, 0.0]), (7, [3.0, 0.0]), (7, [9.0, 0.0]), (8, [4.0, 0.0])]
+    found = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 50)
+    assert sorted(map(tuple, found.collect())) == [(50, 1, 7, 9), (50, 2, 8, 4), (50, 3, 7, 3)]
+
+
+def test_a_source_of_weight_0_gives_nothing(spark):
+    docs = spark.createDataFrame([(1, "", "a"), (2, "text", "b"), (3, "", "c")], "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, {"source": F.col("source")}, {("a",): 0.0}, share=None, max_epochs=1)
+    assert sorted(row.doc_id for row in mixed.collect()) == [2, 3]
