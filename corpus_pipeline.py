@@ -18,7 +18,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Documents that the toxicity model, trained on all labels, does not call toxic."""
+    """Documents that the toxicity model, trained on a bounded sample of each label, does not call toxic."""
     model = toxicity.fit(docs, load(spark, input_dir, "labels"))
     return toxicity.score(docs, model).where("predicted = 0").select(*docs.columns)
 
