@@ -28,6 +28,7 @@ def add_ingest_metadata(raw: DataFrame, ingest_time: datetime | None = None,
     One instant stamps the whole run and `p_ingestdate` is its UTC date. Each row
     also gets its raw `_source_file` (when the input has one), a unique `_row_id`,
     assigned once when the row is written, and the name of its `_batch` (default: a new one).
+    Batch names name folders, so they must not read as numbers: Spark would list '12e4' as 120000.
     """
     when = as_utc(ingest_time)
     source = F.col("_source_file") if "_source_file" in raw.columns else F.lit(None).cast("string")
@@ -39,7 +40,7 @@ def add_ingest_metadata(raw: DataFrame, ingest_time: datetime | None = None,
         F.lit(when.date()).alias("p_ingestdate"),
         source.alias("_source_file"),
         F.expr("uuid()").alias("_row_id"),
-        F.lit(batch or uuid.uuid4().hex[:12]).alias("_batch"),
+        F.lit(batch or f"run-{uuid.uuid4().hex[:12]}").alias("_batch"),
     )
 
 

@@ -1,9 +1,10 @@
 """Whole runs repeated on the same workspace, and keys as delivered."""
 
 import json
+from types import SimpleNamespace
 
 from siltworks.functions.payloads import parse_activity, parse_movies
-from siltworks.operators import ACTIVITY, MOVIES
+from siltworks.operators import ACTIVITY, MOVIES, bronze
 from siltworks.plans import movies, refinery, users
 from siltworks.workspace import Workspace
 
@@ -26,6 +27,15 @@ def test_activity_run_ingests_each_file_once(spark):
         assert refinery.read_bronze(spark, ACTIVITY, workspace).count() == expected
 
 
+def test_files_are_known_again_whatever_their_batch_drew(spark, monkeypatch):
+    # Random digits that read as a number must not hide a batch.
+    monkeypatch.setattr(bronze.uuid, "uuid4", lambda: SimpleNamespace(hex="01234567e891" + "0" * 20))
+    workspace = Workspace.fresh(spark, "test-digits")
+    lines = spark.createDataFrame([(reading("1"), "a.json")], "value string, _source_file string")
+    refinery.raw_to_bronze(spark, ACTIVITY, workspace, lines)
+    assert refinery.unseen_files(spark, ACTIVITY, workspace, lines).count() == 0
+
+
 def test_movie_run_can_be_repeated(spark):
     workspace = Workspace.fresh(spark, "test-repeat-movies")
     document = json.dumps({"movie": [{"Id": 7, "Title": "Made up", "CreatedDate": "2021-04-03T10:00:00"}, None]})
