@@ -55,27 +55,36 @@ def merge_status(
 
 
 def mark_rows(spark: SparkSession, spec: TableSpec, path: str, marks: DataFrame, partitions: list,
-              batches: list | None = None) -> None:
+              batches: list | None = None, from_status: str | None = None) -> None:
     """Set `status` on the stored rows that `marks` names by `_row_id`, each id once.
 
     `partitions` lists the partition values that hold those rows, and `batches` the batches
-    in them (default: all); only these are rewritten.
+    in them (default: all); only these are rewritten. With `from_status`, all marked rows have
+    that status, so no other row is moved between tasks.
     Row ids are unique, so no key of the join is hot, however often a payload repeats.
     """
-    overwrite_partitions(marked_rows(spark, spec, path, marks, partitions, batches), spec, path)
+    rows = marked_rows(spark, spec, path, marks, partitions, batches, from_status)
+    overwrite_partitions(rows, spec, path, rebalance=from_status is None)
     spark.catalog.refreshByPath(path)
 
 
 def marked_rows(spark: SparkSession, spec: TableSpec, path: str, marks: DataFrame, partitions: list,
-                batches: list | None = None) -> DataFrame:
-    """Every row of the given partitions (and batches), with its new status if `marks` has one."""
+                batches: list | None = None, from_status: str | None = None) -> DataFrame:
+    """Every row of the given partitions (and batches), with its new status if `marks` has one.
+
+    With `from_status`, only rows of that status are looked up, and come grouped by partition.
+    """
     stored = read_table(spark, spec, path, technical=True).where(F.col(spec.partition_by).isin(list(partitions)))
     if batches is not None:
         stored = stored.where(F.col(spec.batch_by).isin(list(batches)))
     marks = marks.select("_row_id", F.col("status").alias("_target_status"))
-    return stored.join(marks, "_row_id", "left").withColumn(
+    eligible = F.lit(True) if from_status is None else F.col("status").eqNullSafe(from_status)
+    marked = stored.where(eligible).join(marks, "_row_id", "left").withColumn(
         "status", F.coalesce("_target_status", "status")
     ).drop("_target_status")
+    if from_status is None:
+        return marked
+    return marked.hint("rebalance", *spec.partition_columns).unionByName(stored.where(~eligible))
 
 
 def status_rewrite(spark: SparkSession, spec: TableSpec, path: str, pairs: DataFrame,
