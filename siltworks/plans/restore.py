@@ -19,14 +19,19 @@ from siltworks.workspace import Workspace
 _COLUMNS = ("device_id", "steps", "eventtime", "name", "p_eventdate")
 
 
-def expected_silver(spark: SparkSession, workspace: Workspace) -> DataFrame:
+def loaded_readings(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    """The loaded bronze rows, parsed, without their payload."""
+    loaded = R.read_bronze(spark, ACTIVITY, workspace, technical=True).where(F.col("status") == "loaded")
+    return R.parse_activity_keys(loaded, ("_row_id",)).withColumn("value", F.lit(None).cast("string"))
+
+
+def expected_silver(spark: SparkSession, workspace: Workspace, parsed: DataFrame) -> DataFrame:
     """What silver should hold: the reading of every loaded bronze row, with `_bronze_row_id` and `_origin`.
 
     A reading that was repaired through a user who has left the dimension since can't be
     computed again; it is taken as silver holds it.
     """
-    loaded = R.read_bronze(spark, ACTIVITY, workspace, technical=True).where(F.col("status") == "loaded")
-    keyed = R.resolve_activity_keys(loaded, R.read_dimension(spark, workspace), ("_row_id",))
+    keyed = R.find_devices(parsed, R.read_dimension(spark, workspace), ("_row_id",))
     known = keyed.where(F.col("device_id").isNotNull()).select(*_COLUMNS, F.col("_row_id").alias("_bronze_row_id"), "_origin")
     gone = keyed.where(F.col("device_id").isNull()).select(F.col("_row_id").alias("_bronze_row_id"))
     silver = R.read_silver(spark, ACTIVITY, workspace, technical=True).select(*known.columns)
@@ -55,7 +60,13 @@ def restore_silver(spark: SparkSession, workspace: Workspace) -> DataFrame:
     R.assert_unique_users(R.read_dimension(spark, workspace))
     path = R.tables(ACTIVITY, workspace)[1]
     spark.catalog.refreshByPath(path)
-    expected, stored = expected_silver(spark, workspace), R.read_silver(spark, ACTIVITY, workspace)
+    # Parsed once for both comparisons.
+    with staged(loaded_readings(spark, workspace), workspace, "loaded") as parsed:
+        return _restore(spark, workspace, path, expected_silver(spark, workspace, parsed))
+
+
+def _restore(spark: SparkSession, workspace: Workspace, path: str, expected: DataFrame) -> DataFrame:
+    stored = R.read_silver(spark, ACTIVITY, workspace)
     # NULLs leave a hash as it is, so where they are is hashed too.
     row = F.xxhash64(*_COLUMNS, *[F.col(name).isNull() for name in _COLUMNS]).cast("decimal(38,0)")
     days = _side_by_side(expected, stored).groupBy("p_eventdate").agg(
