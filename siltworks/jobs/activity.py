@@ -8,6 +8,7 @@ checkpoint folder and return lazily read results, whose files outlive the call.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from siltworks.functions.payloads import parse_activity
 from siltworks.jobs.inputs import delivered_lines, load
 from siltworks.operators.bronze import adopt_bronze
 from siltworks.operators.catalog import register_table, use_database
+from siltworks.operators.loads import finish_load
 from siltworks.operators.records import ACTIVITY, label_side, target_status
 from siltworks.operators.repair import (
     assert_unique_users,
@@ -158,11 +160,15 @@ def replay_daily_batches(spark: SparkSession, input_dir: str) -> DataFrame:
     ).write.partitionBy("landing_day").parquet(by_day)
     lines = spark.read.parquet(by_day)
     days = [r[0] for r in lines.select("landing_day").distinct().orderBy("landing_day").collect()]
+    # All days are one load: if it stops on any of them, the next load looks for rows already in silver.
+    whole = R.start_load(spark, ACTIVITY, workspace)
     for day in days:
         midnight = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
         batch = lines.where(F.col("landing_day") == F.lit(day)).select("value", "_source_file")
-        R.raw_to_bronze(spark, ACTIVITY, workspace, batch, midnight)
-        R.load_new_activity(spark, workspace, ingest_dates=[day], checked=True)
+        R.raw_to_bronze(spark, ACTIVITY, workspace, batch, midnight, batch=f"day-{day}")
+        R.load_activity_batch(spark, workspace, day, f"day-{day}", whole)
+        whole = replace(whole, resumed=False)
+    finish_load(spark, whole)
     return R.read_silver(spark, ACTIVITY, workspace)
 
 
