@@ -6,11 +6,14 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from siltworks.functions.payloads import parse_activity
 from siltworks.operators import ACTIVITY
 from siltworks.operators.status import marked_rows
+from siltworks.operators.tables import overwrite_partitions
 from siltworks.plans import refinery as R
+from siltworks.schemas import TableSpec
 from siltworks.workspace import Workspace
 
 DAY = dt.datetime(2024, 1, 6, tzinfo=dt.timezone.utc)
@@ -71,3 +74,14 @@ def test_one_load_covers_many_batches_and_is_completed_after_a_stop(spark, monke
     R.load_new_activity(spark, ws)
     assert sorted(row.device_id for row in R.read_silver(spark, ACTIVITY, ws).collect()) == [1, 2]
     assert sorted(row.status for row in R.read_bronze(spark, ACTIVITY, ws).collect()) == ["loaded", "loaded", "quarantined"]
+
+
+def test_rows_written_as_dealt_out_are_not_sorted_first(spark, monkeypatch):
+    ws, setting, seen, save = Workspace.fresh(spark, "unsorted"), "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+    path = ws.path("table")
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, *a, **b: seen.append(int(spark.conf.get(setting))) or save(self, *a, **b))
+    rows = spark.range(40, numPartitions=1).selectExpr("CAST(id AS INT) AS n", "CAST(id % 20 AS INT) AS part")
+    overwrite_partitions(rows, TableSpec("unsorted", "n INT, part INT", "part"), path, rebalance=False)
+    assert seen[0] > 0 and int(spark.conf.get(setting)) == 0
+    assert sorted(map(tuple, spark.read.parquet(path).select("n", "part").collect())) == [(n, n % 20) for n in range(40)]
+    assert all(".zstd." in name for name in spark.read.parquet(path).inputFiles())
