@@ -7,7 +7,9 @@ import json
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from siltworks.functions.casts import utc_timestamp
 from siltworks.functions.payloads import parse_activity
 from siltworks.operators import ACTIVITY
 from siltworks.operators.status import marked_rows
@@ -76,6 +78,13 @@ def test_one_load_covers_many_batches_and_is_completed_after_a_stop(spark, monke
     assert sorted(row.status for row in R.read_bronze(spark, ACTIVITY, ws).collect()) == ["loaded", "loaded", "quarantined"]
 
 
+def test_times_are_cast_not_parsed_by_a_pattern(spark, capsys):
+    assert "gettimestamp(" not in plan_of(parse_activity(lines(spark, "1")).select("eventtime"), capsys)
+    texts = ["2024-01-05 10:00:00.1234567", "2024-01-05T10:00:00", "2024-01-05 10:00:00\n", "2024-02-30 10:00:00", "2024-01-05 24:00:00", "2024-01-05"]
+    found = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string").select("n", F.unix_micros(utc_timestamp(F.col("t"))).alias("t"))
+    assert [row.t for row in found.orderBy("n").collect()] == [1704448800123456, 1704448800000000, None, None, None, None]
+
+
 def test_rows_written_as_dealt_out_are_not_sorted_first(spark, monkeypatch):
     ws, setting, seen, save = Workspace.fresh(spark, "unsorted"), "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
     path = ws.path("table")
