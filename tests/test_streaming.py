@@ -37,6 +37,21 @@ def test_stream_consumes_each_file_once_across_restarts(spark):
     assert R.read_silver(spark, ACTIVITY, ws).count() == 3
 
 
+def test_a_micro_batch_reads_only_its_own_rows(spark, monkeypatch):
+    ws = Workspace.fresh(spark, "own-rows")
+    _write(ws.raw, "a.json", [reading(1, 1)])
+    start_ingest(spark, ACTIVITY, ws, ws.raw, "ingest", load_silver=True).awaitTermination()
+    with monkeypatch.context() as patched:
+        for table in ("read_bronze", "read_silver"):
+            patched.setattr(R, table, lambda *a, **b: (_ for _ in ()).throw(AssertionError("a whole table was listed")))
+        _write(ws.raw, "b.json", [reading("x", 2), reading(2, 3)])
+        start_ingest(spark, ACTIVITY, ws, ws.raw, "ingest", load_silver=True).awaitTermination()
+        _write(ws.raw, "c.json", [])
+        start_ingest(spark, ACTIVITY, ws, ws.raw, "ingest", load_silver=True).awaitTermination()
+    assert sorted(row.device_id for row in R.read_silver(spark, ACTIVITY, ws).collect()) == [1, 2]
+    assert sorted(row.status for row in R.read_bronze(spark, ACTIVITY, ws).collect()) == ["loaded", "loaded", "quarantined"]
+
+
 def test_replayed_micro_batch_adds_nothing(spark):
     ws = Workspace.fresh(spark, "replay-test")
     batch = spark.createDataFrame(
