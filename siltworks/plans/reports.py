@@ -8,7 +8,7 @@ use mergeable sketches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from siltworks.functions.casts import utc_hour
@@ -93,68 +93,42 @@ def interpolate_broken(silver: DataFrame, bucket_seconds: int = 3600) -> DataFra
     the least strictly later time, the greatest steps winning a tie in time.
     `repaired_steps` is the floor of their mean, or the one that exists.
 
-    Rows are windowed per (device, time bucket), never per device alone, so a device
-    that sends a large share of all readings is spread over many tasks. A reading
-    whose neighbour lies in another bucket takes it from a per-bucket summary, which
-    has one row per device and bucket.
+    Readings are windowed per (device, time bucket) first, so a device that sends a large
+    share of all readings is spread over many tasks. The window per device, which finds
+    neighbours in other buckets, runs over the broken readings and the first and last
+    valid ones of each bucket only. So each reading moves between tasks twice at most.
     """
-    bucket_us = bucket_seconds * 1_000_000
-    timed = silver.where(F.col("eventtime").isNotNull()).select(
+    steps, time = F.col("steps"), F.col("eventtime")
+    broken, valid = steps == -1, steps >= 0
+
+    def nearest(window: WindowSpec, order: Column) -> Column:
+        # Broken readings come before valid ones of the same time, which are not their neighbours.
+        # Spark recomputes a frame that ends at the last row for every row, so what follows a
+        # reading is what comes before it in descending order.
+        before = window.orderBy(order, "steps").rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(F.when(valid, steps), ignorenulls=True).over(before)
+
+    bucket = Window.partitionBy("device_id", "_bucket")
+    edges = silver.where(time.isNotNull() & (broken | valid)).select(
+        "device_id", "steps", "eventtime", F.floor(F.unix_micros(time) / (bucket_seconds * 1_000_000)).alias("_bucket"),
+    ).select(
         "device_id", "steps", "eventtime",
-        F.unix_micros("eventtime").alias("_t"),
-        F.floor(F.unix_micros("eventtime") / bucket_us).alias("_bucket"),
-    )
-    valid = timed.where(F.col("steps") >= 0).groupBy("device_id", "_bucket", "_t").agg(
-        F.max("steps").alias("_valid")
-    )
-    broken = timed.where(F.col("steps") == -1)
-    points = valid.select(
-        "device_id", "_bucket", "_t", "_valid",
-        F.lit(None).cast("timestamp").alias("eventtime"), F.lit(False).alias("_broken"),
-    ).unionByName(broken.select(
-        "device_id", "_bucket", "_t", F.lit(None).cast("int").alias("_valid"),
-        "eventtime", F.lit(True).alias("_broken"),
-    ))
-    # Spark recomputes a frame that ends at the last row for every row, so what follows a
-    # reading is what comes before it in descending order.
-    inside = Window.partitionBy("device_id", "_bucket").orderBy("_t")
-    inside_back = Window.partitionBy("device_id", "_bucket").orderBy(F.desc("_t"))
-    local = points.select(
-        "device_id", "_bucket", "eventtime", "_broken",
-        F.last("_valid", ignorenulls=True).over(
-            inside.rangeBetween(Window.unboundedPreceding, -1)).alias("_prev_in"),
-        F.last("_valid", ignorenulls=True).over(
-            inside_back.rangeBetween(Window.unboundedPreceding, -1)).alias("_next_in"),
-    ).where("_broken")
-
-    summary = valid.groupBy("device_id", "_bucket").agg(
-        F.min_by("_valid", "_t").alias("_first"), F.max_by("_valid", "_t").alias("_last")
-    ).unionByName(
-        broken.select("device_id", "_bucket").distinct().select(
-            "device_id", "_bucket", F.lit(None).cast("int").alias("_first"),
-            F.lit(None).cast("int").alias("_last"),
-        )
-    ).groupBy("device_id", "_bucket").agg(
-        F.max("_first").alias("_first"), F.max("_last").alias("_last")
-    )
-    across = Window.partitionBy("device_id").orderBy("_bucket")
-    across_back = Window.partitionBy("device_id").orderBy(F.desc("_bucket"))
-    neighbours = summary.select(
-        "device_id", "_bucket",
-        F.last("_last", ignorenulls=True).over(
-            across.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_out"),
-        F.last("_first", ignorenulls=True).over(
-            across_back.rowsBetween(Window.unboundedPreceding, -1)).alias("_next_out"),
-    )
-    joined = local.join(neighbours, ["device_id", "_bucket"], "left")
-    prev = F.coalesce("_prev_in", "_prev_out")
-    nxt = F.coalesce("_next_in", "_next_out")
+        F.when(broken, nearest(bucket, F.asc("eventtime"))).alias("_prev_in"),
+        F.when(broken, nearest(bucket, F.desc("eventtime"))).alias("_next_in"),
+        F.min(F.when(valid, time)).over(bucket).alias("_first"),
+        F.max(F.when(valid, time)).over(bucket).alias("_last"),
+    ).where(broken | (time == F.col("_first")) | (time == F.col("_last"))).drop("_first", "_last")
+
+    device = Window.partitionBy("device_id")
+    found = edges.select(
+        "device_id", "steps", "eventtime",
+        F.coalesce("_prev_in", nearest(device, F.asc("eventtime"))).alias("prev_steps"),
+        F.coalesce("_next_in", nearest(device, F.desc("eventtime"))).alias("next_steps"),
+    ).where(broken)
+    prev, nxt = F.col("prev_steps"), F.col("next_steps")
     repaired = F.when(prev.isNotNull() & nxt.isNotNull(), F.floor((prev.cast("bigint") + nxt) / 2).cast("int")) \
         .otherwise(F.coalesce(prev, nxt))
-    return joined.select(
-        "device_id", "eventtime", prev.alias("prev_steps"), nxt.alias("next_steps"),
-        repaired.alias("repaired_steps"),
-    )
+    return found.select("device_id", "eventtime", "prev_steps", "next_steps", repaired.alias("repaired_steps"))
 
 
 def reading_gaps(silver: DataFrame, longer_than: int = 24 * 3600) -> DataFrame:

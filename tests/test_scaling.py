@@ -1,10 +1,12 @@
-"""Steps of a load whose cost must stay in proportion to their rows: parsing, marking and many small batches."""
+"""Steps of a load whose cost must stay in proportion to their rows: parsing, marking and many small batches; and reports after it."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from siltworks.operators import ACTIVITY
 from siltworks.operators.status import marked_rows
 from siltworks.operators.tables import overwrite_partitions
 from siltworks.plans import refinery as R
+from siltworks.plans import reports
 from siltworks.schemas import TableSpec
 from siltworks.workspace import Workspace
 
@@ -94,3 +97,20 @@ def test_rows_written_as_dealt_out_are_not_sorted_first(spark, monkeypatch):
     assert seen[0] > 0 and int(spark.conf.get(setting)) == 0
     assert sorted(map(tuple, spark.read.parquet(path).select("n", "part").collect())) == [(n, n % 20) for n in range(40)]
     assert all(".zstd." in name for name in spark.read.parquet(path).inputFiles())
+
+
+def test_interpolation_moves_each_reading_twice_at_most(spark, capsys):
+    # Made-up readings of three devices in two hours and a late one, many of them at the same time.
+    random = np.random.default_rng(3)
+    rows = [(int(random.integers(3)), int(random.choice([-1, -1, -5, 0, 7, 20])), int(random.integers(40)) * 180 + int(random.integers(2)) * 40_000) for _ in range(250)]
+    silver = spark.createDataFrame(rows, "device_id int, steps int, t long").selectExpr("device_id", "steps", "timestamp_seconds(t) AS eventtime")
+    found = reports.interpolate_broken(silver)
+    assert plan_of(found, capsys).count("Exchange") == 2
+
+    def near(device, pick, times):
+        times = [t for t in times if any(s >= 0 and (d, t) == (device, u) for d, s, u in rows)]
+        return max(s for d, s, u in rows if (d, u) == (device, pick(times))) if times else None
+
+    expected = [(d, t, near(d, max, [u for _, _, u in rows if u < t]), near(d, min, [u for _, _, u in rows if u > t])) for d, s, t in rows if s == -1]
+    got = found.selectExpr("device_id", "unix_seconds(eventtime)", "prev_steps", "next_steps").collect()
+    assert Counter(map(tuple, got)) == Counter(expected)
