@@ -60,13 +60,15 @@ def day_links(known: DataFrame, batch: DataFrame) -> DataFrame:
         F.when(F.col("_broken"), F.col("b.day")).alias("before"), F.when(F.col("_broken"), F.col("a.day")).alias("after"))
 
 
-def daily_user_steps(readings: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Gold rows of distinct readings: broken steps replaced, totals by device, user and day.
+def daily_user_steps(silver: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Gold rows of silver rows: repeats counted once, broken steps replaced, totals by device, user and day.
 
     A device with several current users gives each of them a row, one without any a row
     with a NULL user. Other negative and NULL steps add nothing.
     """
-    repaired = interpolate_broken(readings).select("device_id", "eventtime", "repaired_steps").distinct()
+    readings = distinct_readings(silver)
+    # Repeats have no effect on what is nearest, so not all readings need be made distinct twice.
+    repaired = interpolate_broken(silver).select("device_id", "eventtime", "repaired_steps").distinct()
     broken = F.col("steps") == -1
     whole = readings.where(~broken | F.col("steps").isNull()).withColumn("repaired_steps", F.col("steps"))
     mended = readings.where(broken).join(repaired, ["device_id", "eventtime"], "left")
@@ -97,8 +99,8 @@ def update_daily_steps(spark: SparkSession, workspace: Workspace, silver: DataFr
             return []
         near = links.where(F.col("p_eventdate").isin(days)).select(F.explode(F.array("before", "after")).alias("day"))
         needed = {row[0] for row in near.where("day IS NOT NULL").distinct().collect()} | set(days)
-    readings = distinct_readings(silver.where(F.col("p_eventdate").isin(sorted(needed))))
-    rows = daily_user_steps(readings, dimension).where(F.col("p_eventdate").isin(days))
+    near_days = silver.where(F.col("p_eventdate").isin(sorted(needed)))
+    rows = daily_user_steps(near_days, dimension).where(F.col("p_eventdate").isin(days))
     overwrite_partitions(rows, DAILY_STEPS, path)
     spark.catalog.refreshByPath(path)
     return sorted(days)

@@ -16,8 +16,8 @@ from siltworks.functions.payloads import parse_activity
 from siltworks.operators import ACTIVITY
 from siltworks.operators.status import marked_rows
 from siltworks.operators.tables import overwrite_partitions
+from siltworks.plans import gold, reports
 from siltworks.plans import refinery as R
-from siltworks.plans import reports
 from siltworks.schemas import TableSpec
 from siltworks.workspace import Workspace
 
@@ -114,3 +114,11 @@ def test_interpolation_moves_each_reading_twice_at_most(spark, capsys):
     expected = [(d, t, near(d, max, [u for _, _, u in rows if u < t]), near(d, min, [u for _, _, u in rows if u > t])) for d, s, t in rows if s == -1]
     got = found.selectExpr("device_id", "unix_seconds(eventtime)", "prev_steps", "next_steps").collect()
     assert Counter(map(tuple, got)) == Counter(expected)
+
+
+def test_gold_totals_make_all_readings_distinct_once(spark, capsys):
+    silver = spark.createDataFrame([(1, 5, DAY, "n", DAY.date())], ACTIVITY.silver.ddl)
+    users = spark.createDataFrame([("u", 1)], "user_id string, device_id long")
+    shuffles = [line for line in plan_of(gold.daily_user_steps(silver, users), capsys).splitlines() if "Exchange hash" in line and "name#" in line]
+    # One for the readings with steps of their own, and one for the few broken ones.
+    assert len(shuffles) == 2
